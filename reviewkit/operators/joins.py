@@ -122,13 +122,13 @@ def state_from_address(df: DataFrame, states: Sequence[tuple[str, str]],
     """
     codes = [c for _, c in states]
     found_codes = F.regexp_extract_all(F.col(address), F.lit(code_regex(codes)), 1)
-    by_code = F.element_at(found_codes, -1)
+    by_code = F.get(found_codes, F.size(found_codes) - 1)
     lowered = F.lower(F.col(address))
     names = F.array(*[F.struct(F.lit(-len(n)).alias("neg_len"), F.lit(c).alias("code"),
                                F.lit(n.lower()).alias("name"))
                       for n, c in states])
     hits = F.filter(names, lambda s: F.instr(lowered, s["name"]) > 0)
-    by_name = F.element_at(F.array_sort(F.transform(hits, lambda s: F.struct(s["neg_len"], s["code"]))), 1)["code"]
+    by_name = F.get(F.array_sort(F.transform(hits, lambda s: F.struct(s["neg_len"], s["code"]))), 0)["code"]
     has_code = F.size(found_codes) > 0
     code = F.when(F.col(address).isNull(), F.lit(None)).when(has_code, by_code).otherwise(by_name)
     method = (F.when(F.col(address).isNull(), F.lit(None))
