@@ -20,10 +20,12 @@ from reviewkit.functions.geo import chord_for_km, haversine_km, km_for_chord, un
 # Largest reference table that is broadcast to every task.
 MAX_POINTS = 200_000
 
-_OFFSETS = F.array(*[
-    F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-    for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)
-])
+def _offsets():
+    """The 27 cells around and including a cell."""
+    return F.array(*[
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
+        for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)
+    ])
 
 
 def _levels(base_chord: float) -> list[float]:
@@ -56,7 +58,7 @@ def _point_grid(points: DataFrame, sides: list[float]) -> DataFrame:
 
 def _nearest_at(probe: DataFrame, grid: DataFrame, level: int, side: float) -> DataFrame:
     cells = (_cells(probe, side)
-             .withColumn("_o", F.explode(_OFFSETS))
+             .withColumn("_o", F.explode(_offsets()))
              .select("latitude", "longitude", F.lit(level).alias("level"),
                      (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
                      (F.col("_cy") + F.col("_o.dy")).alias("_cy"),

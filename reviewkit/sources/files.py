@@ -75,17 +75,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header row. Empty strings are quoted so they stay empty;
-    nulls are written as nothing, so they read back as nulls."""
+    """CSV with a header row, quoting as needed and doubling quotes. Leading
+    and trailing white space is kept; an empty string is written as ``""``
+    and a null as nothing, so the two stay apart."""
     (df.write.mode(mode).option("header", "true").option("escape", '"')
-     .option("quoteAll", "false").option("emptyValue", '""').option("nullValue", None)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
+# Read as the null marker: an unquoted empty field becomes it (and so null),
+# while a quoted empty field stays the empty string.
+_NULL_MARK = "\u0000"
+
+
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back files written by :func:`write_csv`."""
+    """Read back files written by :func:`write_csv`, nulls and empty
+    strings kept apart."""
     return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').option("emptyValue", "").option("mode", "FAILFAST")
+            .option("escape", '"').option("nullValue", _NULL_MARK).option("mode", "FAILFAST")
             .csv(path))
 
 
