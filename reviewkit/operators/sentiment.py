@@ -65,8 +65,8 @@ def star_labels(df: DataFrame, text: str = "text") -> DataFrame:
             .withColumn("label", (F.col("stars") >= 4).cast("double")))
 
 
-def sentiment_pipeline(text: str = "text", num_features: int = 1 << 18,
-                       reg_param: float = 0.02, max_iter: int = 60) -> Pipeline:
+def sentiment_pipeline(text: str = "text", num_features: int = 1 << 16,
+                       reg_param: float = 0.02, max_iter: int = 20) -> Pipeline:
     tokens = RegexTokenizer(inputCol=text, outputCol="_tokens",
                             pattern=f"[{WHITESPACE_CLASS}]+", toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)
