@@ -29,18 +29,19 @@ from reviewkit.sources.stored import StoredTables
 STREAM_TABLES = {"G": "stream_review_g", "Y": "stream_review_y"}
 
 
-# Landed feed files: ``<folder>/g_feed*.parquet`` and ``<folder>/y_feed*.parquet``.
-FEED_FILES = {"G": "g_feed*.parquet", "Y": "y_feed*.parquet"}
+# Landed feeds: Parquet files or folders named ``g_feed*`` and ``y_feed*``
+# in the landing folder.
+FEED_FILES = {"G": "g_feed*", "Y": "y_feed*"}
 
 
 def feed_stream(spark: SparkSession, folder: str, pattern: str, schema,
                 max_files: int | None = None) -> DataFrame:
-    """Files matching ``pattern`` in ``folder`` as an append-only stream;
+    """Parquet files under ``folder/pattern`` as an append-only stream;
     files landed later are picked up by later triggers."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def conformer(source: str, crosswalk: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
