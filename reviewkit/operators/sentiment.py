@@ -78,8 +78,14 @@ def sentiment_pipeline(text: str = "text", num_features: int = 1 << 16,
 
 
 def train_sentiment_model(reviews: DataFrame, text: str = "text") -> PipelineModel:
-    """Fit the classifier on star-derived labels of ``reviews``."""
-    return sentiment_pipeline(text).fit(star_labels(reviews, text))
+    """Fit the classifier on star-derived labels of ``reviews``.
+
+    The labelled rows are materialised once in the checkpoint folder, so the
+    IDF pass and every optimiser iteration read them instead of recomputing
+    the plan that produced them.
+    """
+    labelled = star_labels(reviews, text).select(text, "label").checkpoint()
+    return sentiment_pipeline(text).fit(labelled)
 
 
 def load_or_train(reviews: DataFrame, model_path: str, text: str = "text") -> PipelineModel:

@@ -35,6 +35,35 @@ class LoadResult:
     delta: DataFrame | None = None
 
 
+# Most (year, month) folders a batch may name before pruning is skipped.
+MAX_PRUNED_MONTHS = 5_000
+
+
+def batch_months_predicate(batch: DataFrame):
+    """A predicate on the ``year`` and ``month`` partition columns that keeps
+    only the folders the batch's rows fall in, null parts included; None
+    when the batch spans too many months for a literal list."""
+    pairs = (batch.select("year", "month").distinct().limit(MAX_PRUNED_MONTHS + 1).collect())
+    if len(pairs) > MAX_PRUNED_MONTHS:
+        return None
+    pred = F.lit(False)
+    for p in pairs:
+        pred = pred | (F.col("year").eqNullSafe(F.lit(p.year).cast("int"))
+                       & F.col("month").eqNullSafe(F.lit(p.month).cast("int")))
+    return pred
+
+
+def stored_slice(tables: StoredTables, name: str, batch: DataFrame) -> DataFrame:
+    """The stored rows a batch can equal: for tables partitioned by year and
+    month only the batch's folders are listed and read."""
+    target = tables.read(name)
+    if tables.partitioning(name)[-2:] == ["year", "month"]:
+        pred = batch_months_predicate(batch)
+        if pred is not None:
+            target = target.filter(pred)
+    return target
+
+
 def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: bool) -> LoadResult:
     """Append the batch rows the table lacks and report how.
 
@@ -50,7 +79,7 @@ def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: boo
         delta = batch.checkpoint()
         status = FULL
     else:
-        delta = new_rows(batch, target).checkpoint()
+        delta = new_rows(batch, stored_slice(tables, name, batch)).checkpoint()
         status = PARTIAL
     n = delta.count()
     if n == 0 and status == PARTIAL:
@@ -62,7 +91,7 @@ def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: boo
 
 def verify_load(tables: StoredTables, name: str, batch: DataFrame) -> int:
     """Batch rows still absent from the table; zero passes."""
-    target = tables.read(name)
+    target = stored_slice(tables, name, batch)
     return new_rows(batch.select(*target.columns), target).count()
 
 

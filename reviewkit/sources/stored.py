@@ -19,8 +19,8 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "review_sentiment": (REVIEW_SENTIMENT, ["source", "year", "month"]),
     "load_log": (LOAD_LOG, []),
     "crosswalk": (CROSSWALK, []),
-    "stream_review_g": (REVIEW, []),
-    "stream_review_y": (REVIEW, []),
+    "stream_review_g": (REVIEW, ["year", "month"]),
+    "stream_review_y": (REVIEW, ["year", "month"]),
     "stream_review_sentiment": (REVIEW_SENTIMENT, []),
 }
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reviewkit.operators.joins import new_rows
 from reviewkit.operators.sentiment import load_or_train, score_sentiment
 from reviewkit.plans.conform import conform_feed_g, conform_feed_y
-from reviewkit.plans.loading import log_load
+from reviewkit.plans.loading import log_load, stored_slice
 from reviewkit.schemas import G_FEED, REVIEW, REVIEW_COLUMNS, Y_FEED
 from reviewkit.session import new_run_dir, use_utc
 from reviewkit.sources.raw import read_raw
@@ -54,12 +54,11 @@ def _append_unseen(tables: StoredTables, name: str, conform, items: DataFrame, b
     """Append the batch's distinct conformed rows the target lacks, verify
     and log."""
     rows = conform(items).select(*REVIEW_COLUMNS).distinct().checkpoint()
-    target = tables.read(name, REVIEW)
-    delta = new_rows(rows, target).checkpoint()
+    delta = new_rows(rows, stored_slice(tables, name, rows)).checkpoint()
     n = delta.count()
     if n:
         tables.append(name, delta)
-    missing = new_rows(rows, tables.read(name, REVIEW)).count()
+    missing = new_rows(rows, stored_slice(tables, name, rows)).count()
     log_load(tables, f"batch {batch_id}: {n} rows appended, {missing} missing", name)
     if missing:
         raise RuntimeError(f"{missing} rows of batch {batch_id} missing from {name}")
@@ -108,7 +107,7 @@ def run_rating_counts(spark: SparkSession, tables: StoredTables, checkpoint_root
             tables.append(name, spark.createDataFrame([], REVIEW))
     rows = None
     for name in STREAM_TABLES.values():
-        s = spark.readStream.schema(REVIEW).parquet(tables.path(name))
+        s = spark.readStream.schema(REVIEW).option("basePath", tables.path(name)).parquet(tables.path(name))
         rows = s if rows is None else rows.unionByName(s)
     counts = rows.groupBy("source", "year", "stars").agg(F.count("*").alias("reviews"))
 
