@@ -126,14 +126,14 @@ def project(df: DataFrame, rename: Mapping[str, str] | None = None,
 
 def drop_duplicate_columns(df: DataFrame, keep_first: int | None = None) -> DataFrame:
     """Keep the first of each repeated column name, or the first N columns."""
-    names = df.columns
-    if keep_first is not None:
-        return df.select([df.columns[i] for i in range(min(keep_first, len(names)))])
     seen, unique = set(), []
-    for i, n in enumerate(names):
+    for i, n in enumerate(df.columns):
         unique.append(n if n not in seen else f"__dup_{i}")
         seen.add(n)
-    return df.toDF(*unique).select([u for u in unique if not u.startswith("__dup_")])
+    renamed = df.toDF(*unique)
+    if keep_first is not None:
+        return renamed.select(unique[:keep_first])
+    return renamed.select([u for u in unique if not u.startswith("__dup_")])
 
 
 def snake_case(name: str) -> str:

@@ -8,6 +8,8 @@ over speed (for example, nearest points by scanning every point).
 
 from __future__ import annotations
 
+from reviewkit.operators.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
+
 BRAND = "'Zentrova Beauty'"
 
 # White space as Python's str methods know it.
@@ -330,6 +332,32 @@ SELECT business_id, state AS old_state,
        CASE WHEN state IS NULL OR state = 'AB' THEN n.distance_km END AS distance_km
 FROM y_business b LEFT JOIN n ON b.latitude = n.latitude AND b.longitude = n.longitude"""
 
+STATE_CODES = """
+    WITH p AS (SELECT ', (' || string_agg(state_code, '|' ORDER BY length(state_code) DESC, state_code)
+                      || ')( |$)' AS pat FROM state_names),
+    g AS (SELECT row_number() OVER () AS rid, * FROM g_business),
+    c AS (SELECT rid, regexp_extract_all(address, (SELECT pat FROM p), 1)[-1] AS code FROM g),
+    n AS (SELECT g.rid, arg_min(s.state_code, (-length(s.state_name), s.state_code)) AS code
+          FROM g JOIN state_names s ON contains(lower(g.address), lower(s.state_name)) GROUP BY g.rid),
+    coded AS (
+      SELECT g.rid, g.gmap_id, g.address, g.latitude, g.longitude,
+             coalesce(c.code, n.code) AS state_code,
+             CASE WHEN c.code IS NOT NULL THEN 'code' WHEN n.code IS NOT NULL THEN 'name' END AS method
+      FROM g LEFT JOIN c USING (rid) LEFT JOIN n USING (rid))"""
+
+STATE_FROM_ADDRESS = STATE_CODES + """
+SELECT gmap_id, address, state_code, method FROM coded"""
+
+ASSIGN_STATE_G = STATE_CODES + f""",
+    near AS ({NEAREST.format(src="(SELECT * FROM coded WHERE state_code IS NULL)")})
+SELECT k.gmap_id,
+       coalesce(k.state_code, CASE WHEN near.distance_km <= 100 THEN sn.state_code END) AS state_code,
+       CASE WHEN k.state_code IS NOT NULL THEN k.method
+            WHEN near.distance_km <= 100 AND sn.state_code IS NOT NULL THEN 'coords' END AS method
+FROM coded k
+LEFT JOIN near ON k.state_code IS NULL AND near.latitude = k.latitude AND near.longitude = k.longitude
+LEFT JOIN state_names sn ON lower(sn.state_name) = lower(near.point_state)"""
+
 EXPORT_PARQUET_BY_STATE = "SELECT * FROM y_business"
 REWRITE_SIZED_PARQUET = "SELECT * FROM g_review"
 EXPORT_REVIEWS_CSV = "SELECT user_id, gmap_id, time, rating, text FROM g_review"
@@ -357,6 +385,43 @@ SELECT source, reason, count(*) AS rows FROM (
 GROUP BY source, reason"""
 
 
+LOAD_HISTORY = f"""
+SELECT 'business_y' AS dataset, 'full load' AS status, (SELECT count(*) FROM ({BUSINESS_Y})) AS rows_appended
+UNION ALL SELECT 'review_y', 'full load', (SELECT count(*) FROM ({reviews_y()}))
+UNION ALL SELECT 'business_g', 'full load', (SELECT count(*) FROM ({BUSINESS_G}))
+UNION ALL SELECT 'review_g', 'full load', (SELECT count(*) FROM ({reviews_g()}))"""
+
+DAILY_FEED_RUN = f"""
+SELECT 'G' AS source, 'full load' AS status, count(*) AS rows_appended, 0 AS rows_missing,
+       count(text) AS rows_scored FROM ({FEED_G})
+UNION ALL
+SELECT 'Y', 'full load', count(*), 0, count(text) FROM ({FEED_Y})"""
+
+STREAM_FEED_REVIEWS = f"SELECT DISTINCT * FROM ({FEED_G} UNION ALL {FEED_Y})"
+
+STREAM_RATING_COUNTS = f"""
+SELECT source, year, stars, count(*) AS reviews FROM ({STREAM_FEED_REVIEWS}) GROUP BY source, year, stars"""
+
+# The lexicon scorer's default word lists.
+POSITIVE = POSITIVE_WORDS
+NEGATIVE = NEGATIVE_WORDS
+
+
+def _words(ws) -> str:
+    return "[" + ", ".join(f"'{w}'" for w in ws) + "]"
+
+
+SENTIMENT_LEXICON_SCORE = f"""
+SELECT user_id, business_id, stars, text, month, year, hour, source, pos_hits, neg_hits,
+       pos_hits - neg_hits AS score, CAST(pos_hits - neg_hits > 0 AS INTEGER) AS sentiment,
+       CASE WHEN pos_hits - neg_hits > 0 THEN 'positive' ELSE 'negative' END AS sentiment_label
+FROM (
+  SELECT *, CAST(len(list_filter(tok, lambda t: list_contains({_words(POSITIVE)}, t))) AS INTEGER) AS pos_hits,
+            CAST(len(list_filter(tok, lambda t: list_contains({_words(NEGATIVE)}, t))) AS INTEGER) AS neg_hits
+  FROM (SELECT *, list_filter(regexp_split_to_array(text, '[{WS}]+'), lambda t: length(t) > 0) AS tok
+        FROM {reviews()} WHERE text IS NOT NULL))"""
+
+
 def _reference() -> dict[str, str]:
     return {
         "category_frequency_y": CATEGORY_FREQUENCY_Y,
@@ -395,6 +460,13 @@ def _reference() -> dict[str, str]:
         "feed_lateness": FEED_LATENESS,
         "recent_feed_reviews": RECENT_FEED_REVIEWS,
         "fill_region_from_coords": FILL_REGION_FROM_COORDS,
+        "state_from_address": STATE_FROM_ADDRESS,
+        "load_history": LOAD_HISTORY,
+        "daily_feed_run": DAILY_FEED_RUN,
+        "stream_feed_reviews": STREAM_FEED_REVIEWS,
+        "stream_rating_counts": STREAM_RATING_COUNTS,
+        "sentiment_lexicon_score": SENTIMENT_LEXICON_SCORE,
+        "assign_state_g": ASSIGN_STATE_G,
         "export_parquet_by_state": EXPORT_PARQUET_BY_STATE,
         "rewrite_sized_parquet": REWRITE_SIZED_PARQUET,
         "export_reviews_csv": EXPORT_REVIEWS_CSV,

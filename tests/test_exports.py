@@ -79,3 +79,35 @@ def test_crosswalk_table_is_replaced(spark):
     out = exports.load_crosswalk_csv(spark, csv, tables)
     assert sorted(map(tuple, out.collect())) == [("a", "p1"), ("a", "p1"), ("b", "Sin Valores")]
     assert out.filter(F.col("place_id").isNull()).count() == 0
+
+
+def test_feed_payload_json_arrays(spark):
+    from reviewkit.schemas import Y_FEED
+    from reviewkit.sources.files import read_feed
+    root = new_run_dir(spark, "t-feed")
+    # Made-up scraper payloads: one with two items, one empty array.
+    items = [{"businessId": "b1", "error": False, "reviews": [{"userIDs": "u1", "fechas": "2023-01-02",
+                                                                "stars": "5 star rating", "reviews": "ok"}]},
+             {"businessId": "b2", "error": True, "reviews": []}]
+    spark.createDataFrame([(json.dumps(items),), ("[]",)], "value string").repartition(2).write.text(root)
+    df = read_feed(spark, root, Y_FEED)
+    assert sorted(r.businessId for r in df.collect()) == ["b1", "b2"]
+
+
+def test_null_profile_matches_pandas(spark, odd):
+    from reviewkit.operators.aggregates import null_profile
+    path = os.path.join(odd, "y_business.parquet")
+    pdf = spark.read.parquet(path).toPandas()
+    got = {r.column_name: (r.position, r.non_null, r.nulls, r.null_pct)
+           for r in null_profile(spark.read.parquet(path), "y_business").collect()}
+    n = len(pdf)
+    for i, c in enumerate(pdf.columns):
+        nulls = int(pdf[c].isna().sum())
+        assert got[c] == (i + 1, n - nulls, nulls, round(100 * nulls / n, 2))
+
+
+def test_drop_duplicate_columns(spark):
+    from reviewkit.operators.filters import drop_duplicate_columns
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF("a", "b", "a")
+    assert drop_duplicate_columns(df).collect()[0].asDict() == {"a": 1, "b": 2}
+    assert drop_duplicate_columns(df, keep_first=1).columns == ["a"]
