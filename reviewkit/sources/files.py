@@ -74,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """CSV with a header row, quoting as needed and doubling quotes. Leading
     and trailing white space is kept; an empty string is written as ``""``
     and a null as nothing, so the two stay apart."""
@@ -96,7 +96,7 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
             .csv(path))
 
 
-def write_lines(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> None:
     """One value per line, no header."""
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
@@ -123,7 +123,7 @@ def convert_to_parquet(df: DataFrame, path: str, by: list[str]) -> None:
     Rows are clustered by the partition columns first, so each task writes
     few folders and each folder gets few files.
     """
-    df.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def write_sized_parquet(df: DataFrame, path: str, max_mb: float = 100.0,

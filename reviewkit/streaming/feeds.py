@@ -11,6 +11,7 @@ sink idempotent on top of the checkpointed source offsets.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -112,7 +113,9 @@ def run_rating_counts(spark: SparkSession, tables: StoredTables, checkpoint_root
     counts = rows.groupBy("source", "year", "stars").agg(F.count("*").alias("reviews"))
 
     def publish(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(tables.path("rating_counts"))
+        # Each trigger adds a complete snapshot; nothing earlier is rewritten.
+        result.write.mode("errorifexists").parquet(
+            f"{tables.path('rating_counts')}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     (counts.writeStream.outputMode("complete").foreachBatch(publish)
      .option("checkpointLocation", f"{checkpoint_root}/rating_counts")
@@ -125,8 +128,19 @@ def stream_rating_counts(spark: SparkSession, data_dir: str, tables: StoredTable
     tables = tables or StoredTables(spark, new_run_dir(spark, "rating-stream"))
     run_feed_stream(spark, data_dir, tables, tables.path("_checkpoints"))
     run_rating_counts(spark, tables, tables.path("_checkpoints"))
-    return spark.read.parquet(tables.path("rating_counts")).select(
-        "source", "year", "stars", F.col("reviews").cast("long"))
+    return latest_counts(spark, tables).select("source", "year", "stars", F.col("reviews").cast("long"))
+
+
+def latest_counts(spark: SparkSession, tables: StoredTables) -> DataFrame:
+    """The newest complete snapshot of the streaming counts."""
+    root = tables.path("rating_counts")
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [st.getPath().getName() for st in fs.listStatus(jvm_path)
+            if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        return spark.createDataFrame([], "source string, year int, stars double, reviews bigint")
+    return spark.read.parquet(f"{root}/{max(done)}")
 
 
 def _score_unseen(tables: StoredTables, conform, model_path: str, items: DataFrame, batch_id: int) -> None:

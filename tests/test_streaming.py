@@ -8,7 +8,7 @@ from reviewkit.schemas import G_FEED, Y_FEED
 from reviewkit.session import new_run_dir
 from reviewkit.sources.raw import read_raw
 from reviewkit.sources.stored import StoredTables
-from reviewkit.streaming.feeds import run_feed_stream, run_rating_counts, stream_targets
+from reviewkit.streaming.feeds import latest_counts, run_feed_stream, run_rating_counts, stream_targets
 
 
 def land(spark, sf, landing, part):
@@ -35,7 +35,7 @@ def test_stream_equals_batch_and_is_replay_safe(spark, sf0001):
     run_feed_stream(spark, sf0001, tables, f"{root}/ckpt-new", landing=landing)
     assert stream_targets(tables).count() == want.count()
     run_rating_counts(spark, tables, f"{root}/ckpt")
-    counts = {(r.source, r.year, r.stars): r.reviews for r in spark.read.parquet(tables.path("rating_counts")).collect()}
+    counts = {(r.source, r.year, r.stars): r.reviews for r in latest_counts(spark, tables).collect()}
     expect = {(r.source, r.year, r.stars): r["count"] for r in want.groupBy("source", "year", "stars").count().collect()}
     assert counts == expect
 
