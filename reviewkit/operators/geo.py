@@ -85,6 +85,7 @@ def nearest_points(queries: DataFrame, points: DataFrame,
     grid pass suffices; otherwise every query gets its nearest point however
     far, through coarser passes for the few that need them.
     """
+    check_point_table(points)
     probe = (queries.select("latitude", "longitude")
              .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
              .distinct())

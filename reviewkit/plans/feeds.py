@@ -33,7 +33,7 @@ def run_ingest(tables: StoredTables, name: str, batch: DataFrame) -> tuple[LoadR
     any scoring see the same rows.
     """
     batch = batch.select(*REVIEW_COLUMNS).checkpoint()
-    return load_and_log(tables, name, batch, with_user=True, verify=True), batch
+    return load_and_log(tables, name, batch, with_user=True, verify=True, materialized=True), batch
 
 
 def ingest_feed_g(spark: SparkSession, data_dir: str, tables: StoredTables | None = None) -> DataFrame:

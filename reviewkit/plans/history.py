@@ -86,7 +86,7 @@ def run_load_business_y(spark, data_dir, tables, brand=BRAND, max_km=100.0) -> t
     batch = business_y_batch(spark, data_dir, brand, max_km).checkpoint()
     unresolved = batch.filter("state_unresolved").count()
     batch = batch.select(*BUSINESS_COLUMNS)
-    result = load_and_log(tables, "business_y", batch, with_user=False)
+    result = load_and_log(tables, "business_y", batch, with_user=False, materialized=True)
     log_load(tables, f"{unresolved} rows with unresolved state", "business_y")
     return result, batch
 

@@ -64,7 +64,8 @@ def stored_slice(tables: StoredTables, name: str, batch: DataFrame) -> DataFrame
     return target
 
 
-def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: bool) -> LoadResult:
+def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: bool,
+               materialized: bool = False) -> LoadResult:
     """Append the batch rows the table lacks and report how.
 
     ``full load`` when no stored row shares a business id with the batch
@@ -76,7 +77,7 @@ def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: boo
     batch = batch.select(*target.columns)
     by_business, by_user = existing_row_counts(target, batch, with_user)
     if by_business == 0 and by_user == 0:
-        delta = batch.checkpoint()
+        delta = batch if materialized else batch.checkpoint()
         status = FULL
     else:
         delta = new_rows(batch, stored_slice(tables, name, batch)).checkpoint()
@@ -104,11 +105,11 @@ def log_load(tables: StoredTables, description: str, dataset: str,
 
 
 def load_and_log(tables: StoredTables, name: str, batch: DataFrame, with_user: bool,
-                 verify: bool = True) -> LoadResult:
+                 verify: bool = True, materialized: bool = False) -> LoadResult:
     """Append new rows, verify, and log the outcome, turning a failure into
     an ``error`` outcome instead of stopping the caller."""
     try:
-        result = append_new(tables, name, batch, with_user)
+        result = append_new(tables, name, batch, with_user, materialized)
         if verify:
             result.rows_missing = verify_load(tables, name, batch)
         desc = f"{result.status}: {result.rows_appended} rows appended, {result.rows_missing} missing"
