@@ -358,6 +358,31 @@ FROM coded k
 LEFT JOIN near ON k.state_code IS NULL AND near.latitude = k.latitude AND near.longitude = k.longitude
 LEFT JOIN state_names sn ON lower(sn.state_name) = lower(near.point_state)"""
 
+COMPETITOR_RATING_GAP = STATE_CODES + f""",
+    near AS ({NEAREST.format(src="(SELECT * FROM coded WHERE state_code IS NULL)")}),
+    placed AS (
+      SELECT g.*, coalesce(k.state_code, CASE WHEN near.distance_km <= 100 THEN sn.state_code END) AS st,
+             CASE WHEN g.name = {BRAND} THEN 'brand'
+                  WHEN len(list_filter(g.category, lambda c: c IS NOT NULL AND {BEAUTY.format(c='c', extra='|industry')})) > 0
+                  THEN 'competitor' END AS grp
+      FROM g JOIN coded k USING (rid)
+      LEFT JOIN near ON k.state_code IS NULL AND near.latitude = k.latitude AND near.longitude = k.longitude
+      LEFT JOIN state_names sn ON lower(sn.state_name) = lower(near.point_state))
+SELECT st AS state_code,
+       count(*) FILTER (WHERE grp = 'brand') AS brand_places,
+       avg(avg_rating) FILTER (WHERE grp = 'brand') AS brand_mean_rating,
+       count(*) FILTER (WHERE grp = 'competitor') AS competitor_places,
+       avg(avg_rating) FILTER (WHERE grp = 'competitor') AS competitor_mean_rating,
+       avg(avg_rating) FILTER (WHERE grp = 'brand') - avg(avg_rating) FILTER (WHERE grp = 'competitor') AS rating_gap,
+       CAST(coalesce(sum(num_of_reviews) FILTER (WHERE grp = 'brand'), 0) AS DOUBLE)
+         / nullif(sum(num_of_reviews), 0) AS brand_review_share
+FROM placed WHERE grp IS NOT NULL AND st IS NOT NULL GROUP BY st"""
+
+STORE_MONTHLY_TREND = f"""
+SELECT source, business_id, year, month, count(*) AS reviews, avg(stars) AS mean_stars,
+       CAST(count(*) FILTER (WHERE stars <= 2) AS DOUBLE) / nullif(count(stars), 0) AS low_share
+FROM {HISTORY_AND_FEEDS} WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY source, business_id, year, month"""
+
 EXPORT_PARQUET_BY_STATE = "SELECT * FROM y_business"
 REWRITE_SIZED_PARQUET = "SELECT * FROM g_review"
 EXPORT_REVIEWS_CSV = "SELECT user_id, gmap_id, time, rating, text FROM g_review"
@@ -461,6 +486,8 @@ def _reference() -> dict[str, str]:
         "recent_feed_reviews": RECENT_FEED_REVIEWS,
         "fill_region_from_coords": FILL_REGION_FROM_COORDS,
         "state_from_address": STATE_FROM_ADDRESS,
+        "competitor_rating_gap": COMPETITOR_RATING_GAP,
+        "store_monthly_trend": STORE_MONTHLY_TREND,
         "load_history": LOAD_HISTORY,
         "daily_feed_run": DAILY_FEED_RUN,
         "stream_feed_reviews": STREAM_FEED_REVIEWS,

@@ -366,11 +366,11 @@ def unresolved_regions(filled: DataFrame) -> int:
                          & F.col("new_state").eqNullSafe(F.col("old_state"))).count()
 
 
-def assign_state_g(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
-    """A state code for every maps place: from the address, else from the
-    nearest gazetteer point within ``max_km`` whose region is known."""
+def with_state_codes(spark: SparkSession, data_dir: str, raw: DataFrame, max_km: float = 100.0) -> DataFrame:
+    """Add ``state_code`` and ``method`` to maps places: from the address,
+    else from the nearest gazetteer point within ``max_km`` whose region is
+    known (``coords``). Every input row stays one row."""
     regions = region_lookup(spark, data_dir)
-    raw = read_raw(spark, data_dir, "g_business", ["gmap_id", "address", "latitude", "longitude"])
     coded = derive_state(raw, regions)
     near = nearest_points(coded.filter(F.col("state_code").isNull()),
                           read_raw(spark, data_dir, "gazetteer"), within_km=max_km)
@@ -378,9 +378,59 @@ def assign_state_g(spark: SparkSession, data_dir: str, max_km: float = 100.0) ->
     near = near.join(F.broadcast(names), F.lower(F.col("point_state")) == F.col("name_lc"), "left")
     out = coded.join(near.select("latitude", "longitude", "region_code"), ["latitude", "longitude"], "left")
     by_coords = F.col("state_code").isNull() & F.col("region_code").isNotNull()
-    return out.select("gmap_id",
-                      F.when(by_coords, F.col("region_code")).otherwise(F.col("state_code")).alias("state_code"),
-                      F.when(by_coords, F.lit("coords")).otherwise(F.col("method")).alias("method"))
+    return (out.withColumns({
+        "state_code": F.when(by_coords, F.col("region_code")).otherwise(F.col("state_code")),
+        "method": F.when(by_coords, F.lit("coords")).otherwise(F.col("method")),
+    }).drop("region_code"))
+
+
+def assign_state_g(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
+    """A state code for every maps place: from the address, else from the
+    nearest gazetteer point within ``max_km`` whose region is known."""
+    raw = read_raw(spark, data_dir, "g_business", ["gmap_id", "address", "latitude", "longitude"])
+    return with_state_codes(spark, data_dir, raw, max_km).select("gmap_id", "state_code", "method")
+
+
+def competitor_rating_gap(spark: SparkSession, data_dir: str, brand: str = BRAND,
+                          include: Sequence[str] = BEAUTY_INCLUDE,
+                          exclude: Sequence[str] = BEAUTY_EXCLUDE_G) -> DataFrame:
+    """Per state, the brand's maps places against beauty-industry competitors:
+    places, mean place rating, the rating gap and the brand's share of the
+    two groups' review volume. Listings are counted as they appear, open or
+    closed; states come from addresses, else from coordinates."""
+    raw = read_raw(spark, data_dir, "g_business",
+                   ["gmap_id", "name", "address", "latitude", "longitude", "category", "avg_rating",
+                    "num_of_reviews"])
+    beauty = F.exists(F.coalesce(F.col("category"), F.array().cast("array<string>")),
+                      lambda c: F.coalesce(keyword_predicate(c, include, exclude), F.lit(False)))
+    rows = (with_state_codes(spark, data_dir, raw)
+            .withColumn("_group", F.when(F.col("name") == brand, F.lit("brand"))
+                        .when(beauty, F.lit("competitor")))
+            .filter(F.col("_group").isNotNull() & F.col("state_code").isNotNull()))
+    is_brand = F.col("_group") == "brand"
+    per = (rows.groupBy("state_code")
+           .agg(F.count_if(is_brand).alias("brand_places"),
+                F.avg(F.when(is_brand, F.col("avg_rating"))).alias("brand_mean_rating"),
+                F.count_if(~is_brand).alias("competitor_places"),
+                F.avg(F.when(~is_brand, F.col("avg_rating"))).alias("competitor_mean_rating"),
+                F.sum(F.when(is_brand, F.col("num_of_reviews"))).alias("_brand_reviews"),
+                F.sum("num_of_reviews").alias("_all_reviews")))
+    return per.select("state_code", "brand_places", "brand_mean_rating", "competitor_places",
+                      "competitor_mean_rating",
+                      (F.col("brand_mean_rating") - F.col("competitor_mean_rating")).alias("rating_gap"),
+                      F.try_divide(F.coalesce(F.col("_brand_reviews"), F.lit(0)).cast("double"),
+                                   F.col("_all_reviews").cast("double")).alias("brand_review_share"))
+
+
+def store_monthly_trend(spark: SparkSession, data_dir: str, brand: str = BRAND) -> DataFrame:
+    """Monthly volume, mean stars and low-star share per brand store and
+    platform, history and feeds together, to spot stores that slip."""
+    use_utc(spark)
+    rows = history_and_feeds(spark, data_dir, brand)
+    return (rows.filter(F.col("year").isNotNull() & F.col("month").isNotNull())
+            .groupBy("source", "business_id", "year", "month")
+            .agg(F.count("*").alias("reviews"), F.avg("stars").alias("mean_stars"),
+                 agg.low_share().alias("low_share")))
 
 
 def business_y_with_regions(spark: SparkSession, data_dir: str, brand: str = BRAND) -> DataFrame:
