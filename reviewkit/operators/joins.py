@@ -144,6 +144,5 @@ def enrich_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     per store and every review row stays one row.
     """
     stores = (businesses.groupBy("source", "business_id")
-              .agg(F.first("city", ignorenulls=True).alias("city"),
-                   F.first("state", ignorenulls=True).alias("state")))
+              .agg(F.min("city").alias("city"), F.min("state").alias("state")))
     return reviews.join(stores, ["source", "business_id"], "left").select(*reviews.columns, "city", "state")

@@ -220,8 +220,7 @@ def store_scorecard(spark: SparkSession, data_dir: str, brand: str = BRAND) -> D
     use_utc(spark)
     stores = (brand_stores(spark, data_dir, brand)
               .groupBy("source", "business_id")
-              .agg(F.first("city", ignorenulls=True).alias("city"),
-                   F.first("state", ignorenulls=True).alias("state")))
+              .agg(F.min("city").alias("city"), F.min("state").alias("state")))
     figures = (brand_reviews(spark, data_dir, brand)
                .groupBy("source", "business_id")
                .agg(F.count("*").alias("reviews"), F.avg("stars").alias("mean_stars"),
@@ -289,7 +288,7 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
          .withColumn("_scr", parse_iso_instant("scrapedAt"))
          .filter(F.col("_pub").isNotNull() & F.col("_scr").isNotNull())
          .groupBy("placeId", "reviewerId", "stars", "text", "publishedAtDate")
-         .agg(F.min("_scr").alias("_scr"), F.first("_pub").alias("_pub"))
+         .agg(F.min("_scr").alias("_scr"), F.min("_pub").alias("_pub"))
          .select(F.lit("G").alias("source"),
                  F.floor((F.unix_millis("_scr") - F.unix_millis("_pub")) / 86_400_000).cast("int").alias("days_late")))
     y = (unwind_y_feed(read_raw(spark, data_dir, "y_feed"))
@@ -297,7 +296,7 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
          .withColumn("_scr", F.to_date(parse_iso_instant("finishedAt")))
          .filter(F.col("_pub").isNotNull() & F.col("_scr").isNotNull())
          .groupBy("businessId", "userIDs", "fechas", "stars", "reviews")
-         .agg(F.min("_scr").alias("_scr"), F.first("_pub").alias("_pub"))
+         .agg(F.min("_scr").alias("_scr"), F.min("_pub").alias("_pub"))
          .select(F.lit("Y").alias("source"), F.datediff("_scr", "_pub").cast("int").alias("days_late")))
     return g.unionByName(y).groupBy("source", "days_late").agg(F.count("*").alias("reviews"))
 

@@ -121,9 +121,11 @@ def convert_to_parquet(df: DataFrame, path: str, by: list[str]) -> None:
     """Write a raw table as Parquet with one folder per value of ``by``.
 
     Rows are clustered by the partition columns first, so each task writes
-    few folders and each folder gets few files.
+    few folders and each folder gets few files; the rebalance lets adaptive
+    execution split a value holding a large share of the rows over several
+    tasks instead of one.
     """
-    df.repartition(*by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
 def write_sized_parquet(df: DataFrame, path: str, max_mb: float = 100.0,

@@ -53,8 +53,14 @@ class StoredTables:
         return TABLES.get(name, (None, []))[1]
 
     def append(self, name: str, df: DataFrame) -> None:
-        writer = df.write.mode("append")
+        """Append rows. For partitioned tables the rows are rebalanced by the
+        partition columns first: adaptive execution then splits a month
+        holding a large share of the rows and merges small ones, so files
+        stay few and tasks even."""
         parts = self.partitioning(name)
+        if parts:
+            df = df.hint("rebalance", *parts)
+        writer = df.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))

@@ -95,3 +95,23 @@ def test_lookback_months_cross_year_ends():
 def test_snake_case():
     assert snake_case("reviewCount") == "review_count"
     assert snake_case("HTMLBody") == "htmlbody"
+
+
+def test_long_numeric_id_in_json_stays_whole(spark, tmp_path_factory):
+    from reviewkit.session import new_run_dir
+    from reviewkit.sources.files import read_jsonl
+    from pyspark.sql import types as T
+    root = new_run_dir(spark, "t-id")
+    spark.createDataFrame([('{"user_id": 100000000000000000001}',)], "value string").write.text(root)
+    schema = T.StructType([T.StructField("user_id", T.StringType())])
+    assert read_jsonl(spark, root, schema).first().user_id == "100000000000000000001"
+
+
+def test_maps_review_dedupe_before_or_after_cleaning(spark):
+    from reviewkit.plans.conform import conform_reviews_g
+    raw = spark.createDataFrame(
+        [("u", "g1", 1577836700000, 5, "Good!"), ("u", "g1", 1577836700000, 5, "good")],
+        "user_id string, gmap_id string, time long, rating int, text string")
+    stores = spark.createDataFrame([("g1",)], "business_id string")
+    assert conform_reviews_g(raw, stores, years=None).count() == 2
+    assert conform_reviews_g(raw, stores, years=None, dedupe="clean").count() == 1
