@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewkit.plans.conform import split_categories
+from reviewkit.functions.text import split_categories
 
 
 def category_parts(df: DataFrame, column: str = "categories", trim: bool = True) -> DataFrame:

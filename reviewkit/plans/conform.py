@@ -14,7 +14,7 @@ from reviewkit.functions.parse import (
     date_parts, epoch_ms_to_ts, listing_url, map_codes, parse_address, parse_datetime,
     parse_iso_instant, parse_star_label, replace_codes,
 )
-from reviewkit.functions.text import clean_text, slug, strip_ws
+from reviewkit.functions.text import clean_text, slug
 from reviewkit.operators.filters import exclude_closed, filter_brand, filter_years
 from reviewkit.operators.geo import nearest_points
 from reviewkit.operators.joins import resolve_place_ids, reviews_of
@@ -188,11 +188,3 @@ def listing_urls(business_g: DataFrame, business_y: DataFrame, brand: str, prefi
     y = filter_brand(business_y, brand).select(F.lit("Y").alias("source"),
                                                listing_url("business_id", prefix, suffix).alias("url"))
     return g.unionByName(y).filter(F.col("url").isNotNull()).distinct()
-
-
-def split_categories(c, trim: bool = True):
-    """Parts of a ``,``-separated category list; empty parts dropped."""
-    parts = F.split(F.col(c) if isinstance(c, str) else c, ",")
-    if trim:
-        parts = F.transform(parts, lambda p: strip_ws(p))
-    return F.filter(parts, lambda p: F.length(p) > 0)
