@@ -71,3 +71,30 @@ def test_daily_run_then_rerun(spark, sf0001):
 
 def test_data_dir_is_not_written(sf0001):
     assert not any(name.startswith("_") for name in os.listdir(sf0001))
+
+
+def _without(spark, sf, missing):
+    """A scratch data folder linking every table of ``sf`` except ``missing``."""
+    folder = new_run_dir(spark, "t-missing")
+    os.makedirs(folder)
+    for name in os.listdir(sf):
+        if name != f"{missing}.parquet":
+            os.symlink(os.path.join(sf, name), os.path.join(folder, name))
+    return folder
+
+
+def test_failing_source_does_not_stop_the_other(spark, sf0001):
+    folder = _without(spark, sf0001, "y_feed")
+    out = {r.source: r for r in daily_feed_run(spark, folder, tables=fresh(spark, "t-fail")).collect()}
+    assert out["Y"].status == "error"
+    assert out["G"].status == "full load" and out["G"].rows_appended > 0
+
+
+def test_failing_dataset_is_logged_and_others_continue(spark, sf0001):
+    folder = _without(spark, sf0001, "g_review")
+    tables = fresh(spark, "t-fail-hist")
+    out = {r.dataset: r.status for r in history.load_history(spark, folder, tables=tables).collect()}
+    assert out == {"business_y": "full load", "review_y": "full load", "business_g": "full load",
+                   "review_g": "error"}
+    logged = {r.dataset for r in tables.read("load_log").filter(F.col("description").startswith("error")).collect()}
+    assert "review_g" in logged
