@@ -9,8 +9,11 @@ logistic regression) trained on labels derived from stars; scoring is a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
@@ -21,6 +24,9 @@ from pyspark.sql import functions as F
 from reviewkit.functions.parse import sentiment_label
 from reviewkit.functions.text import WHITESPACE_CLASS, clean_text, split_ws
 
+# Executors receive the scoring UDF by value, so they need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A small general-purpose English lexicon used when no word lists are given.
 POSITIVE_WORDS = (
     "amazing", "awesome", "beautiful", "best", "clean", "excellent", "fantastic",
@@ -120,3 +126,32 @@ def positive_probability(df: DataFrame, model: PipelineModel, text: str = "text"
     return (out.withColumn("prediction", F.col("_prediction"))
             .withColumn("p_positive", vector_to_array("_probability").getItem(1))
             .select(*base, "prediction", "p_positive"))
+
+
+def external_scorer(load_model, max_chars: int = 2000, batch_rows: int = 256):
+    """A Spark column function that labels text with an outside model.
+
+    ``load_model()`` runs once per Python worker and returns a function from
+    a list of strings to a list of class ids (1 positive). Text is cut to
+    ``max_chars`` characters before scoring, and rows are sent in Arrow
+    batches of at most ``batch_rows``, so a long review cannot blow up one
+    call.
+    """
+    @F.pandas_udf("int")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        predict = load_model()
+        for texts in batches:
+            clipped = texts.fillna("").str.slice(0, max_chars).tolist()
+            out = []
+            for i in range(0, len(clipped), batch_rows):
+                out.extend(int(x) for x in predict(clipped[i:i + batch_rows]))
+            yield pd.Series(out, dtype="int32")
+
+    return score
+
+
+def score_with(df: DataFrame, scorer, text: str = "text") -> DataFrame:
+    """Add ``sentiment`` and ``sentiment_label`` from a column scorer such as
+    :func:`external_scorer`."""
+    return (df.withColumn("sentiment", scorer(F.col(text)))
+            .withColumn("sentiment_label", sentiment_label("sentiment")))

@@ -42,3 +42,15 @@ def test_planted_topics(spark):
     assert sorted(map(frozenset, groups.values()), key=sorted) == sorted([frozenset(a), frozenset(b)], key=sorted)
     mix = tx.document_topics(model, vec).select(F.aggregate("topic_distribution", F.lit(0.0), lambda s, x: s + x).alias("s"))
     assert mix.filter(F.abs(F.col("s") - 1) > 1e-6).count() == 0
+
+
+def test_external_scorer_truncates_and_batches(spark):
+    from reviewkit.operators.sentiment import external_scorer, score_with
+
+    def load():
+        # A made-up stand-in model: positive when "good" appears in what it is shown.
+        return lambda texts: [int("good" in t) for t in texts]
+
+    df = spark.createDataFrame([("good place",), ("x" * 50 + " good",), (None,), ("bad",)], "text string")
+    out = [r.sentiment for r in score_with(df, external_scorer(load, max_chars=20, batch_rows=2)).collect()]
+    assert out == [1, 0, 0, 0]
