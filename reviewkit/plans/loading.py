@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.operators.joins import existing_row_counts, new_rows
+from reviewkit.operators.joins import new_rows, shares_keys
 from reviewkit.schemas import LOAD_LOG
 from reviewkit.sources.stored import StoredTables
 
@@ -75,8 +75,7 @@ def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: boo
     """
     target = tables.read(name)
     batch = batch.select(*target.columns)
-    by_business, by_user = existing_row_counts(target, batch, with_user)
-    if by_business == 0 and by_user == 0:
+    if not shares_keys(target, batch, with_user):
         delta = batch if materialized else batch.checkpoint()
         status = FULL
     else:

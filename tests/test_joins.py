@@ -36,3 +36,14 @@ def test_state_from_address_rightmost_code_then_longest_name(spark):
     df = spark.createDataFrame(rows, "address string")
     got = [(r.state_code, r.method) for r in state_from_address(df, states).collect()]
     assert got == [("NJ", "code"), ("AR", "name"), (None, None), ("NY", "code"), (None, None), (None, None)]
+
+
+def test_existing_rows_are_two_separate_membership_tests(spark):
+    from reviewkit.operators.joins import existing_row_counts, shares_keys
+    target = spark.createDataFrame([("b1", "u9"), ("b7", "u1"), ("b8", "u8")], "business_id string, user_id string")
+    batch = spark.createDataFrame([("b1", "u1")], "business_id string, user_id string")
+    assert existing_row_counts(target, batch, with_user=True) == (1, 1)
+    assert shares_keys(target, batch, with_user=False)
+    other = spark.createDataFrame([("b5", "u5")], "business_id string, user_id string")
+    assert existing_row_counts(target, other, with_user=True) == (0, 0)
+    assert not shares_keys(target, other, with_user=True)
