@@ -17,7 +17,7 @@ from reviewkit.operators.filters import lookback_months, month_predicate
 from reviewkit.operators.joins import new_rows, unscored_reviews
 from reviewkit.operators.sentiment import load_or_train, score_sentiment
 from reviewkit.plans.conform import DEFAULT_YEARS
-from reviewkit.plans.loading import log_load
+from reviewkit.plans.loading import log_load, stored_slice
 from reviewkit.schemas import REVIEW_COLUMNS
 from reviewkit.session import new_run_dir, use_utc
 from reviewkit.sources.stored import StoredTables
@@ -29,7 +29,7 @@ def score_rows_into(tables: StoredTables, reviews: DataFrame, model_path: str,
     and append them; returns how many were appended."""
     rows = reviews.select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull())
     model = load_or_train(training if training is not None else rows, model_path)
-    pending = unscored_reviews(rows, tables.read("review_sentiment"), REVIEW_COLUMNS).checkpoint()
+    pending = unscored_reviews(rows, stored_slice(tables, "review_sentiment", rows), REVIEW_COLUMNS).checkpoint()
     n = pending.count()
     if n:
         tables.append("review_sentiment", score_sentiment(pending, model))
@@ -38,7 +38,7 @@ def score_rows_into(tables: StoredTables, reviews: DataFrame, model_path: str,
 
 def unscored_count(tables: StoredTables, reviews: DataFrame) -> int:
     rows = reviews.select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull())
-    return new_rows(rows, tables.read("review_sentiment").select(*REVIEW_COLUMNS)).count()
+    return new_rows(rows, stored_slice(tables, "review_sentiment", rows).select(*REVIEW_COLUMNS)).count()
 
 
 def score_all(tables: StoredTables, reviews: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -73,7 +73,8 @@ def score_pending(tables: StoredTables, reviews: DataFrame, as_of: date, days: i
     selected = reviews.filter(month_predicate(months)).select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull())
     model = load_or_train(training if training is not None else reviews.filter(F.col("text").isNotNull()),
                           model_path)
-    pending = unscored_reviews(selected, tables.read("review_sentiment"), REVIEW_COLUMNS).checkpoint()
+    scored = tables.read("review_sentiment").filter(month_predicate(months))
+    pending = unscored_reviews(selected, scored, REVIEW_COLUMNS).checkpoint()
     labelled = score_sentiment(pending, model).checkpoint()
     for source in ("G", "Y"):
         n = labelled.filter(F.col("source") == source).count()

@@ -21,7 +21,7 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "crosswalk": (CROSSWALK, []),
     "stream_review_g": (REVIEW, ["year", "month"]),
     "stream_review_y": (REVIEW, ["year", "month"]),
-    "stream_review_sentiment": (REVIEW_SENTIMENT, []),
+    "stream_review_sentiment": (REVIEW_SENTIMENT, ["source", "year", "month"]),
 }
 
 

@@ -145,7 +145,8 @@ def latest_counts(spark: SparkSession, tables: StoredTables) -> DataFrame:
 
 def _score_unseen(tables: StoredTables, conform, model_path: str, items: DataFrame, batch_id: int) -> None:
     rows = (conform(items).select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull()).distinct())
-    scored_table = tables.read("stream_review_sentiment")
+    rows = rows.checkpoint()
+    scored_table = stored_slice(tables, "stream_review_sentiment", rows)
     pending = new_rows(rows, scored_table.select(*REVIEW_COLUMNS)).checkpoint()
     n = pending.count()
     if n:
