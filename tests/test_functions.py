@@ -19,6 +19,7 @@ def one(df, col):
 
 
 def test_clean_text_keeps_letters_digits_and_every_white_space(spark):
+    # Made-up review snippets with punctuation, accents and odd spaces.
     df = spark.createDataFrame([("Don't GO!! 5-star café",), ("!!!",), (None,),
                                 ("A b c　d​e\tf",)], "t string")
     out = one(df, clean_text("t"))
