@@ -89,9 +89,10 @@ def count_corrupt_lines(spark: SparkSession, path: str, schema: T.StructType,
 
 def corrupt_lines_per_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     rows = read_jsonl(spark, path, schema, corrupt_column="_corrupt_record")
-    return (rows.select(F.col("_metadata.file_path").alias("file"),
-                        F.col("_corrupt_record").isNotNull().alias("_bad"), F.col(schema.fieldNames()[0]))
-            .groupBy("file").agg(F.count_if("_bad").alias("corrupt_rows"), F.count("*").alias("lines")))
+    parsed = rows.select(F.col("_metadata.file_path").alias("file"),
+                         F.col("_corrupt_record").isNotNull().alias("_bad"),
+                         F.col(schema.fieldNames()[0])).checkpoint()
+    return parsed.groupBy("file").agg(F.count_if("_bad").alias("corrupt_rows"), F.count("*").alias("lines"))
 
 
 def read_review_tree(spark: SparkSession, root: str, schema: T.StructType = G_REVIEW) -> DataFrame:

@@ -18,7 +18,7 @@ from reviewkit.plans.conform import (
 from reviewkit.plans.loading import LoadResult, load_and_log, log_load, results_frame
 from reviewkit.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
 from reviewkit.session import new_run_dir, use_utc
-from reviewkit.sources.raw import read_raw
+from reviewkit.sources.raw import read_raw, unreadable_rows
 from reviewkit.sources.stored import StoredTables
 
 
@@ -78,6 +78,21 @@ def bad_date_count(spark: SparkSession, data_dir: str, brand: str = BRAND) -> in
     return rows.filter(F.col("_ts").isNull()).count()
 
 
+RAW_INPUTS = {
+    "business_y": ("y_business", "gazetteer"),
+    "review_y": ("y_review",),
+    "business_g": ("g_business",),
+    "review_g": ("g_review",),
+}
+
+
+def log_unreadable(spark: SparkSession, data_dir: str, tables: StoredTables, dataset: str) -> None:
+    """Log, per raw input file, the lines that could not be read."""
+    for name in RAW_INPUTS[dataset]:
+        for r in unreadable_rows(spark, data_dir, name).collect():
+            log_load(tables, f"{r.unreadable} unreadable rows in {r.file}", dataset)
+
+
 def _tables(spark: SparkSession, tables: StoredTables | None, label: str) -> StoredTables:
     return tables or StoredTables(spark, new_run_dir(spark, label))
 
@@ -167,6 +182,7 @@ def load_history(spark: SparkSession, data_dir: str, brand: str = BRAND,
     batches: dict[str, DataFrame] = {}
     for name, step in steps:
         try:
+            log_unreadable(spark, data_dir, tables, name)
             result, batch = step()
             if result.status != "error":
                 batches[name] = batch.select("business_id")

@@ -111,3 +111,11 @@ def test_drop_duplicate_columns(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF("a", "b", "a")
     assert drop_duplicate_columns(df).collect()[0].asDict() == {"a": 1, "b": 2}
     assert drop_duplicate_columns(df, keep_first=1).columns == ["a"]
+
+
+def test_corrupt_lines_per_file(spark):
+    root = new_run_dir(spark, "t-json-files")
+    # Made-up damaged line next to a readable one.
+    spark.createDataFrame([('{"review_id": "r1"}',), ('{"review_id": ',)], "value string").coalesce(1).write.text(root)
+    rows = exports.corrupt_lines_per_file(spark, root, Y_REVIEW).collect()
+    assert [(r.corrupt_rows, r.lines) for r in rows] == [(1, 2)]

@@ -98,3 +98,18 @@ def test_failing_dataset_is_logged_and_others_continue(spark, sf0001):
                    "review_g": "error"}
     logged = {r.dataset for r in tables.read("load_log").filter(F.col("description").startswith("error")).collect()}
     assert "review_g" in logged
+
+
+def test_json_exports_with_damaged_lines_load(spark, sf0001):
+    folder = _without(spark, sf0001, "y_review")
+    raw = spark.read.parquet(os.path.join(sf0001, "y_review.parquet"))
+    lines = raw.select(F.to_json(F.struct(*raw.columns)).alias("value"))
+    # Two damaged lines, made up for the test.
+    bad = spark.createDataFrame([('{"review_id": "broken',), ("not json",)], "value string")
+    lines.unionByName(bad).repartition(3).write.text(os.path.join(folder, "y_review.json"))
+    tables = fresh(spark, "t-json-load")
+    out = {r.dataset: r for r in history.load_history(spark, folder, tables=tables).collect()}
+    assert out["review_y"].status == "full load"
+    assert out["review_y"].rows_appended == history.reviews_y_batch(spark, sf0001).count()
+    notes = [r.description for r in tables.read("load_log").filter(F.col("dataset") == "review_y").collect()]
+    assert sum(int(d.split()[0]) for d in notes if "unreadable" in d) == 2
