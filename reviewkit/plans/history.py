@@ -87,10 +87,15 @@ RAW_INPUTS = {
 
 
 def log_unreadable(spark: SparkSession, data_dir: str, tables: StoredTables, dataset: str) -> None:
-    """Log, per raw input file, the lines that could not be read."""
+    """Store the per-file counts of lines that could not be read and log
+    their total; only that one summary row reaches the driver."""
     for name in RAW_INPUTS[dataset]:
-        for r in unreadable_rows(spark, data_dir, name).collect():
-            log_load(tables, f"{r.unreadable} unreadable rows in {r.file}", dataset)
+        per_file = unreadable_rows(spark, data_dir, name)
+        total = per_file.agg(F.coalesce(F.sum("unreadable"), F.lit(0)).alias("n"),
+                             F.count("*").alias("files")).first()
+        if total.n:
+            tables.append("unreadable_files", per_file.withColumn("dataset", F.lit(dataset)))
+            log_load(tables, f"{total.n} unreadable rows in {total.files} files of {name}", dataset)
 
 
 def _tables(spark: SparkSession, tables: StoredTables | None, label: str) -> StoredTables:

@@ -19,6 +19,9 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "review_sentiment": (REVIEW_SENTIMENT, ["source", "year", "month"]),
     "load_log": (LOAD_LOG, []),
     "crosswalk": (CROSSWALK, []),
+    "unreadable_files": (T.StructType([T.StructField("file", T.StringType()),
+                                       T.StructField("unreadable", T.LongType()),
+                                       T.StructField("dataset", T.StringType())]), []),
     "stream_review_g": (REVIEW, ["year", "month"]),
     "stream_review_y": (REVIEW, ["year", "month"]),
     "stream_review_sentiment": (REVIEW_SENTIMENT, ["source", "year", "month"]),
