@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewkit import BRAND
 from reviewkit.functions.parse import (
@@ -133,6 +134,15 @@ def conform_reviews_g(raw: DataFrame, businesses: DataFrame,
     return rows.select(*REVIEW_COLUMNS)
 
 
+def parse_nested(raw: DataFrame, column: str, element) -> DataFrame:
+    """Turn a JSON-text list column into ``array<element>``; a column that
+    is already an array is left as it is. Unparseable text gives null,
+    which unwinds to no rows."""
+    if dict(raw.dtypes)[column] == "string":
+        return raw.withColumn(column, F.from_json(column, T.ArrayType(element)))
+    return raw
+
+
 def unwind_g_feed(raw: DataFrame) -> DataFrame:
     """One row per nested review with its item's place id and scrape time."""
     return (raw.select("placeId", "scrapedAt", F.explode("reviews").alias("r"))

@@ -116,3 +116,15 @@ def test_maps_review_dedupe_before_or_after_cleaning(spark):
     stores = spark.createDataFrame([("g1",)], "business_id string")
     assert conform_reviews_g(raw, stores, years=None).count() == 2
     assert conform_reviews_g(raw, stores, years=None, dedupe="clean").count() == 1
+
+
+def test_nested_reviews_from_json_text(spark):
+    from reviewkit.plans.conform import parse_nested, unwind_g_feed
+    from reviewkit.schemas import G_FEED_REVIEW
+    # Made-up feed items whose review lists arrive as JSON text.
+    raw = spark.createDataFrame(
+        [("p1", "2021-01-01T00:00:00Z", '[{"reviewerId": "1", "stars": 5, "text": "ok", "publishedAtDate": "2021-01-01T00:00:00Z"}]'),
+         ("p2", "2021-01-01T00:00:00Z", "not json"), ("p3", "2021-01-01T00:00:00Z", None)],
+        "placeId string, scrapedAt string, reviews string")
+    rows = unwind_g_feed(parse_nested(raw, "reviews", G_FEED_REVIEW)).collect()
+    assert [(r.placeId, r.reviewerId, r.stars) for r in rows] == [("p1", "1", 5.0)]
