@@ -80,15 +80,15 @@ def shares_keys(target: DataFrame, batch: DataFrame, with_user: bool) -> bool:
     """Whether any stored row shares a business id with the batch or, with
     ``with_user``, a user id (two separate tests, not pairs).
 
-    Only existence matters, so the union of the two semi joins is read
-    until its first row: a table that already holds the batch's stores is
-    not scanned to the end.
+    Only existence matters: the union of the two semi joins is cut to one
+    row in each task and then overall, in one job, so each task stops
+    reading at its first hit instead of counting every overlapping row.
     """
     hits = target.join(batch.select("business_id").distinct(), "business_id", "left_semi").select("business_id")
     if with_user:
         by_user = target.join(batch.select("user_id").distinct(), "user_id", "left_semi").select("business_id")
         hits = hits.unionByName(by_user)
-    return not hits.isEmpty()
+    return hits.limit(1).count() > 0
 
 
 def _null_safe_on(left_cols: Sequence[str], right_prefix: str) -> Column:
