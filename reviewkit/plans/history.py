@@ -18,7 +18,7 @@ from reviewkit.plans.conform import (
 from reviewkit.plans.loading import LoadResult, load_and_log, log_load, results_frame
 from reviewkit.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
 from reviewkit.session import new_run_dir, use_utc
-from reviewkit.sources.raw import read_raw, unreadable_rows
+from reviewkit.sources.raw import is_json, read_raw, unreadable_rows
 from reviewkit.sources.stored import StoredTables
 
 
@@ -90,6 +90,8 @@ def log_unreadable(spark: SparkSession, data_dir: str, tables: StoredTables, dat
     """Store the per-file counts of lines that could not be read and log
     their total; only that one summary row reaches the driver."""
     for name in RAW_INPUTS[dataset]:
+        if not is_json(spark, data_dir, name):
+            continue
         per_file = unreadable_rows(spark, data_dir, name)
         total = per_file.agg(F.coalesce(F.sum("unreadable"), F.lit(0)).alias("n"),
                              F.count("*").alias("files")).first()

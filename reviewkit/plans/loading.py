@@ -75,7 +75,7 @@ def append_new(tables: StoredTables, name: str, batch: DataFrame, with_user: boo
     """
     target = tables.read(name)
     batch = batch.select(*target.columns)
-    if not shares_keys(target, batch, with_user):
+    if not tables.exists(name) or not shares_keys(target, batch, with_user):
         delta = batch if materialized else batch.checkpoint()
         status = FULL
     else:

@@ -61,6 +61,11 @@ def read_raw(spark: SparkSession, data_dir: str, name: str,
     return rows.filter(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
 
 
+def is_json(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the raw table arrives as JSON lines rather than Parquet."""
+    return not _exists(spark, raw_path(data_dir, name)) and _json_path(spark, data_dir, name) is not None
+
+
 def unreadable_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Damaged lines of a JSON raw table per input file (empty for Parquet).
 
