@@ -72,7 +72,7 @@ def star_labels(df: DataFrame, text: str = "text") -> DataFrame:
 
 
 def sentiment_pipeline(text: str = "text", num_features: int = 1 << 16,
-                       reg_param: float = 0.02, max_iter: int = 20) -> Pipeline:
+                       reg_param: float = 0.05, max_iter: int = 15) -> Pipeline:
     tokens = RegexTokenizer(inputCol=text, outputCol="_tokens",
                             pattern=f"[{WHITESPACE_CLASS}]+", toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)

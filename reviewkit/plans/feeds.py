@@ -71,7 +71,7 @@ def daily_feed_run(spark: SparkSession, data_dir: str, tables: StoredTables | No
             result, _ = run_ingest(tables, name, make(spark, data_dir))
             scored = 0
             if result.status != ERROR and result.delta is not None and result.rows_appended:
-                scored = score_rows_into(tables, result.delta, model_path)
+                scored = score_rows_into(tables, result.delta, model_path, materialized=True)
                 log_load(tables, f"scored {scored} rows", name)
             out.append((source, result.status, result.rows_appended, result.rows_missing, scored))
         except Exception as exc:  # the other source still runs

@@ -57,6 +57,8 @@ def stored_slice(tables: StoredTables, name: str, batch: DataFrame) -> DataFrame
     """The stored rows a batch can equal: for tables partitioned by year and
     month only the batch's folders are listed and read."""
     target = tables.read(name)
+    if not tables.exists(name):
+        return target
     if tables.partitioning(name)[-2:] == ["year", "month"]:
         pred = batch_months_predicate(batch)
         if pred is not None:
@@ -99,8 +101,10 @@ def log_load(tables: StoredTables, description: str, dataset: str,
              at: datetime | None = None) -> None:
     """Append one audit row."""
     at = at or datetime.now(timezone.utc).replace(tzinfo=None)
-    row = tables.spark.createDataFrame([(at, description, dataset)], LOAD_LOG)
-    tables.append("load_log", row.coalesce(1))
+    row = tables.spark.range(1).select(
+        F.lit(at.isoformat(sep=" ")).cast("timestamp").alias("logged_at"),
+        F.lit(description).alias("description"), F.lit(dataset).alias("dataset"))
+    tables.append("load_log", row.select(*[F.col(f.name).cast(f.dataType) for f in LOAD_LOG.fields]))
 
 
 def load_and_log(tables: StoredTables, name: str, batch: DataFrame, with_user: bool,

@@ -24,10 +24,13 @@ from reviewkit.sources.stored import StoredTables
 
 
 def score_rows_into(tables: StoredTables, reviews: DataFrame, model_path: str,
-                    training: DataFrame | None = None) -> int:
+                    training: DataFrame | None = None, materialized: bool = False) -> int:
     """Label the rows of ``reviews`` with text that the scored table lacks
-    and append them; returns how many were appended."""
+    and append them; returns how many were appended. The rows are
+    materialised once unless the caller already did."""
     rows = reviews.select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull())
+    if not materialized:
+        rows = rows.checkpoint()
     model = load_or_train(training if training is not None else rows, model_path)
     pending = unscored_reviews(rows, stored_slice(tables, "review_sentiment", rows), REVIEW_COLUMNS).checkpoint()
     n = pending.count()
@@ -44,8 +47,9 @@ def unscored_count(tables: StoredTables, reviews: DataFrame) -> int:
 def score_all(tables: StoredTables, reviews: DataFrame, model_path: str | None = None) -> DataFrame:
     """Label every review with text; resumable. Returns the scored table."""
     model_path = model_path or tables.path("_models/sentiment")
-    n = score_rows_into(tables, reviews, model_path)
-    missing = unscored_count(tables, reviews)
+    rows = reviews.select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull()).checkpoint()
+    n = score_rows_into(tables, rows, model_path, materialized=True)
+    missing = unscored_count(tables, rows)
     log_load(tables, f"scored {n} rows, {missing} left unscored", "review_sentiment")
     return tables.read("review_sentiment")
 
@@ -70,7 +74,8 @@ def score_pending(tables: StoredTables, reviews: DataFrame, as_of: date, days: i
     """
     model_path = model_path or tables.path("_models/sentiment")
     months = lookback_months(as_of, days)
-    selected = reviews.filter(month_predicate(months)).select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull())
+    selected = (reviews.filter(month_predicate(months)).select(*REVIEW_COLUMNS)
+                .filter(F.col("text").isNotNull()).checkpoint())
     model = load_or_train(training if training is not None else reviews.filter(F.col("text").isNotNull()),
                           model_path)
     scored = tables.read("review_sentiment").filter(month_predicate(months))
