@@ -383,6 +383,16 @@ SELECT source, business_id, year, month, count(*) AS reviews, avg(stars) AS mean
        CAST(count(*) FILTER (WHERE stars <= 2) AS DOUBLE) / nullif(count(stars), 0) AS low_share
 FROM {HISTORY_AND_FEEDS} WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY source, business_id, year, month"""
 
+OWNER_RESPONSE_REPORT = f"""
+SELECT gmap_id AS business_id, CAST(year(epoch_ms(time)) AS INTEGER) AS year, count(*) AS reviews,
+       count(*) FILTER (WHERE resp IS NOT NULL) AS replied,
+       CAST(count(*) FILTER (WHERE resp IS NOT NULL) AS DOUBLE) / count(*) AS reply_share,
+       avg((resp.time - time) / 86400000.0) FILTER (WHERE resp IS NOT NULL AND resp.time IS NOT NULL) AS mean_reply_days
+FROM g_review
+WHERE time IS NOT NULL AND gmap_id IN (SELECT gmap_id FROM g_business
+                                       WHERE name = {BRAND} AND state IS DISTINCT FROM 'Permanently closed')
+GROUP BY gmap_id, year(epoch_ms(time))"""
+
 EXPORT_PARQUET_BY_STATE = "SELECT * FROM y_business"
 REWRITE_SIZED_PARQUET = "SELECT * FROM g_review"
 EXPORT_REVIEWS_CSV = "SELECT user_id, gmap_id, time, rating, text FROM g_review"
@@ -488,6 +498,7 @@ def _reference() -> dict[str, str]:
         "state_from_address": STATE_FROM_ADDRESS,
         "competitor_rating_gap": COMPETITOR_RATING_GAP,
         "store_monthly_trend": STORE_MONTHLY_TREND,
+        "owner_response_report": OWNER_RESPONSE_REPORT,
         "load_history": LOAD_HISTORY,
         "daily_feed_run": DAILY_FEED_RUN,
         "stream_feed_reviews": STREAM_FEED_REVIEWS,

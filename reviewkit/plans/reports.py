@@ -27,7 +27,7 @@ from reviewkit.plans.conform import (
     conform_business_y, listing_urls as urls_of, region_slug, unwind_g_feed, unwind_y_feed,
 )
 from reviewkit.plans.feeds import feed_reviews
-from reviewkit.plans.history import brand_reviews, brand_stores
+from reviewkit.plans.history import brand_ids_g, brand_reviews, brand_stores
 from reviewkit.session import new_run_dir, use_utc
 from reviewkit.sources.files import write_lines
 from reviewkit.sources.raw import read_raw
@@ -435,3 +435,24 @@ def store_monthly_trend(spark: SparkSession, data_dir: str, brand: str = BRAND)
 def business_y_with_regions(spark: SparkSession, data_dir: str, brand: str = BRAND) -> DataFrame:
     return conform_business_y(read_raw(spark, data_dir, "y_business"), read_raw(spark, data_dir, "gazetteer"),
                               brand)
+
+
+def owner_response_report(spark: SparkSession, data_dir: str, brand: str = BRAND) -> DataFrame:
+    """How often and how fast the brand's open maps stores reply to reviews,
+    per store and year: raw review rows (copies counted, known time only),
+    rows with an owner reply, their share, and the mean days from review to
+    reply over replies with a time."""
+    use_utc(spark)
+    raw = read_raw(spark, data_dir, "g_review", ["gmap_id", "time", "resp"])
+    rows = (raw.join(brand_ids_g(spark, data_dir, brand).withColumnRenamed("business_id", "gmap_id"),
+                     "gmap_id", "left_semi")
+            .filter(F.col("time").isNotNull())
+            .withColumn("year", F.year(F.timestamp_millis("time"))))
+    replied = F.col("resp").isNotNull()
+    delay = F.when(replied & F.col("resp.time").isNotNull(), (F.col("resp.time") - F.col("time")) / 86_400_000.0)
+    return (rows.groupBy(F.col("gmap_id").alias("business_id"), "year")
+            .agg(F.count("*").alias("reviews"), F.count_if(replied).alias("replied"),
+                 F.avg(delay).alias("mean_reply_days"))
+            .withColumn("reply_share", F.col("replied") / F.col("reviews"))
+            .select("business_id", "year", "reviews", "replied", "reply_share", "mean_reply_days"))
+
