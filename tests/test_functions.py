@@ -128,3 +128,16 @@ def test_nested_reviews_from_json_text(spark):
         "placeId string, scrapedAt string, reviews string")
     rows = unwind_g_feed(parse_nested(raw, "reviews", G_FEED_REVIEW)).collect()
     assert [(r.placeId, r.reviewerId, r.stars) for r in rows] == [("p1", "1", 5.0)]
+
+
+def test_small_filters_and_projection(spark):
+    from reviewkit.operators.filters import filter_ids, filter_since, filter_years, project
+    df = spark.createDataFrame([("a", 2019, date(2023, 6, 30)), ("b", 2021, date(2023, 7, 1)),
+                                ("c", None, None), ("d", 2022, date(2023, 7, 2))],
+                               "id string, year int, d date")
+    assert sorted(one(filter_ids(df, "id", ["a", "d", "z"]), "id")) == ["a", "d"]
+    assert sorted(one(filter_years(df, 2019, 2021), "id")) == ["a", "b"]
+    assert sorted(one(filter_since(df, "d", date(2023, 7, 1), inclusive=True), "id")) == ["b", "d"]
+    assert sorted(one(filter_since(df, "d", date(2023, 7, 1), inclusive=False), "id")) == ["d"]
+    out = project(df, rename={"id": "business_id"}, columns=["source", "business_id"], constants={"source": "Y"})
+    assert out.columns == ["source", "business_id"] and set(one(out, "source")) == {"Y"}
