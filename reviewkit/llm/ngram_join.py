@@ -34,8 +34,8 @@ BROADCAST_ROWS = 1 << 20
 _RETRIES = 6
 
 
-def gram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
-    """Sorted distinct n-gram hashes of each text.
+def gram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct n-gram hashes of each text, end to end, and where each text's begin.
 
     A text with fewer than n words has its whole word sequence as one gram;
     one without words has an empty set.
@@ -48,24 +48,32 @@ def gram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]
         for k in range(n):
             grams[:width] = mix(grams[:width] + words[k:k + width])
     bounds = rows_of(starts, offsets)
-    out = []
-    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        if hi - lo >= n:
-            own = np.sort(grams[lo:hi - n + 1])
-            keep = np.ones(len(own), bool)
-            keep[1:] = own[1:] != own[:-1]
-            out.append(own[keep])
-        else:
-            whole = np.full(min(1, hi - lo), hi - lo, np.uint64)
-            for word in words[lo:hi]:
-                whole = mix(whole + word)
-            out.append(whole)
-    return out
-
-
-def set_key(grams: np.ndarray) -> int:
-    """One hash for a whole set; equal sets have equal keys."""
-    return int(mix(np.array([mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
+    count = np.diff(bounds)
+    size = np.where(count >= n, count - n + 1, np.minimum(count, 1))
+    heads = np.concatenate(([0], np.cumsum(size)))
+    flat = grams[np.repeat(bounds[:-1] - heads[:-1], size) + np.arange(heads[-1])]
+    for row in np.flatnonzero((count > 0) & (count < n)):
+        whole = np.full(1, count[row], np.uint64)
+        for word in words[bounds[row]:bounds[row + 1]]:
+            whole = mix(whole + word)
+        flat[heads[row]] = whole[0]
+    return distinct_sorted(flat, heads)
+
+
+def distinct_sorted(flat: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each run of values and drop its repeats."""
+    for lo, hi in zip(heads[:-1].tolist(), heads[1:].tolist()):
+        flat[lo:hi].sort()
+    keep = np.ones(len(flat), bool)
+    keep[1:] = flat[1:] != flat[:-1]
+    keep[heads[:-1][np.diff(heads) > 0]] = True
+    return flat[keep], np.concatenate(([0], np.cumsum(keep)))[heads]
+
+
+def set_keys(grams: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """One hash for each whole set; equal sets have equal keys."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams))))
+    return mix(total[heads[1:]] - total[heads[:-1]] + np.diff(heads).astype(np.uint64)).view(np.int64)
 
 
 def size_bands(percent: int, longest: int) -> list[tuple[int, int, int]]:
@@ -88,87 +96,106 @@ def size_bands(percent: int, longest: int) -> list[tuple[int, int, int]]:
     return bands
 
 
-def slice_hashes(grams: np.ndarray, percent: int, bands: list[tuple[int, int, int]]) -> list[np.ndarray]:
+def _pick(grams: np.ndarray, heads: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = np.diff(heads)[rows]
+    new = np.concatenate(([0], np.cumsum(size)))
+    return grams[np.repeat(heads[:-1][rows] - new[:-1], size) + np.arange(new[-1])], new
+
+
+def slice_hashes(grams: np.ndarray, heads: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes that any two linked, different sets have at least one of in common.
 
     A set takes the layout of its own band, and of bands below where a smaller
-    partner may sit. If a set fills no more slices than may differ,
-    any partner with which it shares none is in the same position, so both
-    move on to slices cut by another hash. After the last cut they share one
-    common hash for the layout.
+    partner may sit. If a set fills no more slices than may differ, any
+    partner with which it shares none is in the same position, so both move on
+    to slices cut by another hash. After the last cut they share one common
+    hash for the layout. Sets too small for a different partner have none.
+
+    Returns the hashes and the row of the set that each belongs to.
     """
-    out, size = [], len(grams)
-    lows = [low for low, _, _ in bands]
-    own = int(np.searchsorted(lows, size, "right")) - 1
-    for band in range(own, -1, -1):
-        if band < own and -(-size * percent // 100) >= lows[band + 1]:
+    size = np.diff(heads)
+    bands = np.array(size_bands(percent, 2 * int(size.max(initial=0)) + 2), np.int64).reshape(-1, 3)
+    lows = bands[:, 0]
+    own = np.searchsorted(lows, size, "right") - 1
+    partner = -(-size * percent // 100)
+    hashes, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for below in range(len(bands)):
+        rows = np.flatnonzero(own >= below)
+        if below:
+            rows = rows[partner[rows] < lows[own[rows] - below + 1]]
+        if not len(rows):
             break
-        _, differ, slices = bands[band]
+        band = own[rows] - below
         for turn in range(_RETRIES):
-            values = grams if turn == 0 else np.sort(mix(grams + np.uint64(turn)))
-            place = ((values >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-            heads = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-            sums = np.add.reduceat(mix(values), heads)
-            out.append(mix(sums + mix(place[heads] + np.uint64((band << 40) + (turn << 56)))))
-            if len(heads) > differ:
+            values, at = _pick(grams, heads, rows)
+            if turn:
+                values, at = distinct_sorted(mix(values + np.uint64(turn)), at)
+            row = np.repeat(np.arange(len(rows)), np.diff(at))
+            place = ((values >> np.uint64(32)) * bands[band, 2].astype(np.uint64)[row]) >> np.uint64(32)
+            new = np.ones(len(values), bool)
+            new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
+            first = np.flatnonzero(new)
+            row = row[first]
+            layout = (band[row].astype(np.uint64) << np.uint64(40)) + np.uint64(turn << 56)
+            hashes.append(mix(np.add.reduceat(mix(values), first) + mix(place[first] + layout)))
+            owners.append(rows[row])
+            short = np.bincount(row, minlength=len(rows)) <= bands[band, 1]
+            rows, band = rows[short], band[short]
+            if not len(rows):
                 break
         else:
-            out.append(mix(np.array([(band << 40) + (_RETRIES << 56)], np.uint64)))
-    return out
+            hashes.append(mix((band.astype(np.uint64) << np.uint64(40)) + np.uint64(_RETRIES << 56)))
+            owners.append(rows)
+    return np.concatenate(hashes), np.concatenate(owners)
 
 
 def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in text_parts(batch):
-            sets = gram_sets(data, offsets, n)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())],
-                ["doc_id", "n_shingles", "set"])
+            grams, heads = gram_sets(data, offsets, n)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(heads)), pa.array(set_keys(grams, heads))],
+                                             ["doc_id", "n_shingles", "set"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """(slice, set) rows; a set that the task has met before adds none."""
     seen: set[int] = set()
-    bands = size_bands(percent, 1 << 12)
     for batch in batches:
         for _, data, offsets in text_parts(batch):
-            hashes, keys = [], []
-            for grams in gram_sets(data, offsets, n):
-                key = set_key(grams)
-                if key in seen or len(grams) < bands[0][0]:
-                    continue
-                seen.add(key)
-                if len(grams) >= bands[-1][0]:
-                    bands = size_bands(percent, 2 * len(grams))
-                own = slice_hashes(grams, percent, bands)
-                hashes += own
-                keys.append((key, sum(map(len, own))))
-            if keys:
-                owners = np.repeat(np.array([k for k, _ in keys], np.int64), [c for _, c in keys])
-                yield pa.RecordBatch.from_arrays([as_long(np.concatenate(hashes)), pa.array(owners)], ["slice", "set"])
+            grams, heads = gram_sets(data, offsets, n)
+            keys = set_keys(grams, heads)
+            fresh = [k for k, key in enumerate(keys.tolist()) if not (key in seen or seen.add(key))]
+            hashes, owners = slice_hashes(*_pick(grams, heads, np.array(fresh, np.int64)), percent)
+            yield pa.RecordBatch.from_arrays([as_long(hashes), pa.array(keys[fresh][owners])], ["slice", "set"])
 
 
 def _leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted (slice, set) rows to (lead, set), where a slice has several sets."""
-    slice_, lead = None, None
+    """Rows sorted by slice to (lead, set), its own lead included, where a slice has several sets.
+
+    The lead is the slice's smallest set in the batch where the slice begins.
+    """
+    last, lead = None, 0
     for batch in batches:
         slices, sets = (np.asarray(c) for c in batch.columns)
         if not len(slices):
             continue
-        new = np.concatenate(([slices[0] != slice_], slices[1:] != slices[:-1]))
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
-        leads = np.where(first >= 0, sets[first], lead if lead is not None else 0)
-        slice_, lead = slices[-1], leads[-1]
+        first = np.flatnonzero(np.concatenate(([True], slices[1:] != slices[:-1])))
+        least = np.minimum.reduceat(sets, first)
+        if slices[0] == last:
+            least[0] = lead
+        last, lead = slices[-1], least[-1]
+        leads = np.repeat(least, np.diff(np.append(first, len(slices))))
         other = leads != sets
-        pairs = np.unique(np.stack([leads[other], sets[other]], 1), axis=0)
+        pairs = np.unique(np.stack([np.tile(leads[other], 2), np.concatenate([sets[other], leads[other]])], 1), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["lead", "set"])
 
 
 def _arrays(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, offsets in text_parts(batch):
-            sets = gram_sets(data, offsets, n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())], ["set", "grams"])
+            grams, heads = gram_sets(data, offsets, n)
+            own = [grams[lo:hi].tobytes() for lo, hi in zip(heads[:-1], heads[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, heads)), pa.array(own, pa.binary())], ["set", "grams"])
 
 
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -254,9 +281,8 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     sets = described.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
 
     slices = texts.select("text").mapInArrow(partial(_slices, n=n, percent=percent), "slice long, set long")
-    leads = (slices.repartition("slice").sortWithinPartitions("slice", "set")
-             .mapInArrow(_leads, "lead long, set long").distinct())
-    leads = stage(leads.unionByName(leads.select("lead", F.col("lead").alias("set")).distinct()), "leads")
+    leads = stage(slices.repartition("slice").sortWithinPartitions("slice")
+                  .mapInArrow(_leads, "lead long, set long").distinct(), "leads")
 
     wanted = leads.select("set").distinct().join(sets, "set")
     ids = stage(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "wanted")

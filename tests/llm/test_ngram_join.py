@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from reviewkit.llm.ngram_join import link_sets, near_duplicate_groups, size_bands, slice_hashes
+from reviewkit.llm.ngram_join import link_sets, near_duplicate_groups, slice_hashes
 
 
 def brute_force(rows, n, percent):
@@ -59,7 +59,6 @@ def test_empty_table_and_null_ids(spark):
 def test_linked_sets_share_a_slice():
     rng = np.random.default_rng(5)
     for percent in (80, 90):
-        bands = size_bands(percent, 5000)
         for _ in range(1500):
             size = int(rng.integers(percent // (100 - percent), 400))
             a = np.unique(rng.integers(0, 2**64, size, np.uint64))
@@ -68,7 +67,7 @@ def test_linked_sets_share_a_slice():
             b = np.unique(np.concatenate([a[drop:], rng.integers(0, 2**64, int(rng.integers(0, spare - drop + 1)), np.uint64)]))
             both = len(np.intersect1d(a, b))
             if 100 * both >= percent * (len(a) + len(b) - both):
-                hashes = [set(np.concatenate(slice_hashes(x, percent, bands)).tolist()) for x in (a, b)]
+                hashes = [set(slice_hashes(x, np.array([0, len(x)]), percent)[0].tolist()) for x in (a, b)]
                 assert hashes[0] & hashes[1]
 
 
