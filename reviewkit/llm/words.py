@@ -36,13 +36,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _letter_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return values
-
-
-_LETTERS = _letter_values()
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_LETTERS = _BYTES.copy()
+_LETTERS[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -100,11 +96,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tupl
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; A-Z count as a-z."""
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; A-Z count as a-z unless ``exact``."""
     power, inverse = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[data] * power[:len(data)], out=total[1:])
+    np.cumsum((_BYTES if exact else _LETTERS)[data] * power[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
