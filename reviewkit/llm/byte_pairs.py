@@ -1,15 +1,16 @@
 """Byte-pair encoding and decoding of whole texts with DuckDB inside the tasks.
 
 Texts split into pieces as in the widely used byte-level vocabularies. Each
-task keeps the tokens of the pieces it has met; new ones go to a recursive
+worker keeps the tokens of the pieces it has met; new ones go to a recursive
 query over token-position rows, which contracts each piece's leftmost pair of
 the lowest rank until none is left. Decoding joins tokens to their bytes and
-aggregates them in order.
+puts them end to end in order.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 import sys
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from .words import hash_words, text_parts
 
-KNOWN_PIECES = 1 << 20
+KNOWN_PIECES = 1 << 21
 DECODE_BYTES = 1 << 22
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 4
 
@@ -47,7 +48,7 @@ with recursive tokens(key, token, done) as (
 )
 select key // 256 as piece, token from tokens where done order by key
 """
-_DECODE = "select row, string_agg(bytes, '' order by position) as bytes from ids join vocabulary using (token) group by row"
+_DECODE = "select bytes from ids join vocabulary using (token) order by position"
 
 
 class Vocabulary(NamedTuple):
@@ -143,7 +144,7 @@ def contract_long(piece: bytes, vocabulary: dict[int, int], singles: np.ndarray)
 
 
 class PieceEncoder:
-    """Tokens of the pieces that a task has met."""
+    """Tokens of the pieces met so far."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.singles = np.zeros(256, np.int64)
@@ -200,8 +201,20 @@ class PieceEncoder:
         return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
+_encoders: dict[bytes, PieceEncoder] = {}
+
+
+def _worker_encoder(vocabulary: Vocabulary) -> PieceEncoder:
+    """This Python worker's encoder; it outlives the task, so later tasks know the pieces of earlier ones."""
+    key = hashlib.sha256(vocabulary.pairs.tobytes() + vocabulary.merged.tobytes()).digest()
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = PieceEncoder(vocabulary)
+    return _encoders[key]
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(vocabulary)
+    encoder = _worker_encoder(vocabulary)
     for batch in batches:
         for part, data, offsets in text_parts(batch, limit=1 << 21):
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(encoder.encode(data, offsets), pa.binary())], ["row", "ids"])
@@ -221,11 +234,11 @@ def _decode(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[
                 held += len(packed[end])
                 end += 1
             ids = np.frombuffer(b"".join(packed[at:end]), "<u4")
-            rows = np.repeat(np.arange(end - at, dtype=np.int32), [len(x) // 4 for x in packed[at:end]])
-            db.register("ids", pa.table({"row": rows, "position": np.arange(len(ids), dtype=np.int32), "token": ids}))
-            out = [b""] * (end - at)
-            for row, text in db.execute(_DECODE).fetchall():
-                out[row] = text.encode("latin-1")
+            db.register("ids", pa.table({"position": np.arange(len(ids), dtype=np.int32), "token": ids}))
+            ordered = pa.concat_arrays([*db.sql(_DECODE).to_arrow_table()["bytes"].cast(pa.large_string()).chunks, pa.array([""], pa.large_string())])
+            edges = np.frombuffer(ordered.buffers()[1], np.int64)[np.cumsum([0] + [len(x) // 4 for x in packed[at:end]])].tolist()
+            text = (ordered.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+            out = [text[a:b].decode().encode("latin-1") for a, b in zip(edges[:-1], edges[1:])]
             yield pa.RecordBatch.from_arrays([*batch.slice(at, end - at).columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
             at = end
 

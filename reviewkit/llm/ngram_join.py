@@ -311,3 +311,17 @@ def _tile_function(percent: int) -> Callable[[pa.Table], pa.Table]:
 def trigram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets are at least 90% alike."""
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), n=3, percent=90)
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group: the one with the smallest doc_id, once if its row is repeated.
+
+    Returns the columns of ``docs``. Documents without words have no group and stay.
+    """
+    groups = near_duplicate_groups(docs, n, percent)
+    kept = stage(groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("copies")), "kept")
+    once, repeated = kept.where("copies = 1"), stage(kept.where("copies > 1"), "repeated")
+
+    def rows_in(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+    return rows_in(once).unionByName(rows_in(repeated).dropDuplicates(["doc_id", "text"]))
