@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from reviewkit.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
 
-# Largest reference table that is broadcast to every task.
-MAX_POINTS = 200_000
-
 def _offsets():
     """The 27 cells around and including a cell."""
     return F.array(*[
@@ -63,8 +60,7 @@ def _nearest_at(probe: DataFrame, grid: DataFrame, level: int, side: float) -> D
                      (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
                      (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
                      (F.col("_cz") + F.col("_o.dz")).alias("_cz")))
-    pairs = cells.join(F.broadcast(grid.filter(F.col("level") == level)),
-                       ["level", "_cx", "_cy", "_cz"])
+    pairs = cells.join(grid.filter(F.col("level") == level), ["level", "_cx", "_cy", "_cz"])
     best = (pairs.withColumn("_d", haversine_km("latitude", "longitude", "p_lat", "p_lon"))
             .groupBy("latitude", "longitude")
             .agg(F.min(F.struct("_d", "point_id", "state")).alias("_best")))
@@ -85,11 +81,10 @@ def nearest_points(queries: DataFrame, points: DataFrame,
     grid pass suffices; otherwise every query gets its nearest point however
     far, through coarser passes for the few that need them.
     """
-    check_point_table(points)
     probe = (queries.select("latitude", "longitude")
              .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
              .distinct())
-    base = chord_for_km(within_km if within_km is not None else 100.0)
+    base = chord_for_km(100.0 if within_km is None else max(within_km, 0.001))
     sides = [base] if within_km is not None else _levels(base)
     grid = _point_grid(points, sides)
     if within_km is not None:
@@ -114,13 +109,3 @@ def nearest_points(queries: DataFrame, points: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def check_point_table(points: DataFrame, limit: int = MAX_POINTS) -> DataFrame:
-    """Refuse to broadcast a reference table larger than ``limit`` rows."""
-    n = points.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"reference point table exceeds {limit} rows")
-    return points
-
-

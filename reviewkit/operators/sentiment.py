@@ -9,6 +9,7 @@ logistic regression) trained on labels derived from stars; scoring is a
 
 from __future__ import annotations
 
+import uuid
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -95,15 +96,21 @@ def train_sentiment_model(reviews: DataFrame, text: str = "text") -> PipelineMod
 
 
 def load_or_train(reviews: DataFrame, model_path: str, text: str = "text") -> PipelineModel:
-    """The model saved at ``model_path``, trained and saved there first if
-    absent, so resumed and later runs label with the same model."""
+    """The model saved below ``model_path``, trained and saved there first if
+    absent, so resumed and later runs label with the same model.
+
+    A mark written after the save names the finished model; what a stopped
+    save left behind has none and is passed over.
+    """
     spark = reviews.sparkSession
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(model_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return PipelineModel.load(model_path)
-    model = train_sentiment_model(reviews, text)
-    model.write().save(model_path)
+    jvm = spark._jvm.org.apache.hadoop.fs
+    fs = jvm.Path(model_path).getFileSystem(spark._jsc.hadoopConfiguration())
+    ready = sorted(s.getPath().getName() for s in fs.globStatus(jvm.Path(f"{model_path}/ready-*")) or [])
+    if ready:
+        return PipelineModel.load(f"{model_path}/{ready[0].removeprefix('ready-')}")
+    model, name = train_sentiment_model(reviews, text), uuid.uuid4().hex
+    model.write().save(f"{model_path}/{name}")
+    fs.create(jvm.Path(f"{model_path}/ready-{name}")).close()
     return model
 
 
@@ -128,23 +135,25 @@ def positive_probability(df: DataFrame, model: PipelineModel, text: str = "text"
             .select(*base, "prediction", "p_positive"))
 
 
-def external_scorer(load_model, max_chars: int = 2000, batch_rows: int = 256):
+def external_scorer(load_model, chunk_chars: int = 2000, batch_rows: int = 256):
     """A Spark column function that labels text with an outside model.
 
     ``load_model()`` runs once per Python worker and returns a function from
-    a list of strings to a list of class ids (1 positive). Text is cut to
-    ``max_chars`` characters before scoring, and rows are sent in Arrow
-    batches of at most ``batch_rows``, so a long review cannot blow up one
-    call.
+    a list of strings to a list of class ids (1 positive). A text longer than
+    ``chunk_chars`` characters is scored in chunks and is positive if any of
+    them is. The model gets at most ``batch_rows`` chunks at a time.
     """
     @F.pandas_udf("int")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         predict = load_model()
         for texts in batches:
-            clipped = texts.fillna("").str.slice(0, max_chars).tolist()
-            out = []
-            for i in range(0, len(clipped), batch_rows):
-                out.extend(int(x) for x in predict(clipped[i:i + batch_rows]))
+            chunks = [(row, text[at:at + chunk_chars]) for row, text in enumerate(texts.fillna(""))
+                      for at in range(0, max(1, len(text)), chunk_chars)]
+            out = [0] * len(texts)
+            for i in range(0, len(chunks), batch_rows):
+                part = chunks[i:i + batch_rows]
+                for (row, _), label in zip(part, predict([text for _, text in part])):
+                    out[row] = max(out[row], int(label))
             yield pd.Series(out, dtype="int32")
 
     return score

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewkit.plans.conform import conform_feed_g, conform_feed_y
-from reviewkit.plans.loading import ERROR, LoadResult, load_and_log, log_load
+from reviewkit.plans.loading import ERROR, LoadFailed, LoadResult, batch_months_predicate, load_and_log, log_load
 from reviewkit.plans.scoring import score_rows_into
 from reviewkit.schemas import REVIEW_COLUMNS
 from reviewkit.session import new_run_dir, use_utc
@@ -56,27 +59,46 @@ def ingest_feed_y(spark: SparkSession, data_dir: str, tables: StoredTables | Non
 
 def daily_feed_run(spark: SparkSession, data_dir: str, tables: StoredTables | None = None,
                    model_path: str | None = None) -> DataFrame:
-    """Ingest both feeds, then label the rows just appended that have text.
+    """Ingest both feeds, then label what has text and no label yet.
 
     One outcome row per source; a failing source is reported as ``error``
-    and the other still runs. Returns
+    and the other still runs. Every stored row with text and no label is
+    scored, also those that an earlier, stopped run appended. A scoring
+    failure is logged and leaves the load's own outcome as it is. Returns
     ``source, status, rows_appended, rows_missing, rows_scored``.
     """
     use_utc(spark)
     tables = tables or StoredTables(spark, new_run_dir(spark, "daily-feed"))
     model_path = model_path or tables.path("_models/sentiment")
-    out = []
+    loads = {}
     for source, name, make in (("G", "review_g", feed_g_batch), ("Y", "review_y", feed_y_batch)):
         try:
-            result, _ = run_ingest(tables, name, make(spark, data_dir))
-            scored = 0
-            if result.status != ERROR and result.delta is not None and result.rows_appended:
-                scored = score_rows_into(tables, result.delta, model_path, materialized=True)
-                log_load(tables, f"scored {scored} rows", name)
-            out.append((source, result.status, result.rows_appended, result.rows_missing, scored))
+            loads[source] = (name, run_ingest(tables, name, make(spark, data_dir))[0])
         except Exception as exc:  # the other source still runs
-            log_load(tables, f"{ERROR}: {type(exc).__name__}", name)
-            out.append((source, ERROR, 0, 0, 0))
+            loads[source] = (name, LoadResult(name, ERROR, 0))
+            if not isinstance(exc, LoadFailed):
+                log_load(tables, f"{ERROR}: {type(exc).__name__}: {exc}", name)
+    out = []
+    for source, (name, result) in loads.items():
+        scored = 0
+        if tables.exists(name):
+            try:
+                history = [tables.read(n).select(*REVIEW_COLUMNS) for n, _ in loads.values() if tables.exists(n)]
+                training = reduce(DataFrame.unionByName, history).filter(F.col("text").isNotNull())
+                scored = score_rows_into(tables, unscored_months(tables, name, source), model_path, training)
+                log_load(tables, f"scored {scored} rows", name)
+            except Exception as exc:  # the rows stay unlabelled and the next run takes them up
+                log_load(tables, f"{ERROR} in scoring: {type(exc).__name__}: {exc}", name)
+        out.append((source, result.status, result.rows_appended, result.rows_missing, scored))
     return spark.createDataFrame(
         out, "source string, status string, rows_appended bigint, rows_missing bigint, rows_scored bigint")
 
+
+def unscored_months(tables: StoredTables, name: str, source: str) -> DataFrame:
+    """Stored reviews of the months that have more texts than labels."""
+    stored = tables.read(name).filter(F.col("text").isNotNull())
+    scored = tables.read("review_sentiment").filter(F.col("source") == source)
+    per_month = (stored.select("year", "month", F.lit(1).alias("n"))
+                 .unionByName(scored.select("year", "month", F.lit(-1).alias("n")))
+                 .groupBy("year", "month").agg(F.sum("n").alias("n")).filter("n > 0"))
+    return stored.filter(batch_months_predicate(per_month))

@@ -15,7 +15,7 @@ from reviewkit.plans.conform import (
     DEFAULT_YEARS, conform_business_g, conform_business_y, conform_reviews_g, conform_reviews_y,
     y_review_parts,
 )
-from reviewkit.plans.loading import LoadResult, load_and_log, log_load, results_frame
+from reviewkit.plans.loading import LoadFailed, LoadResult, load_and_log, log_load, results_frame
 from reviewkit.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
 from reviewkit.session import new_run_dir, use_utc
 from reviewkit.sources.raw import is_json, read_raw, unreadable_rows
@@ -120,16 +120,16 @@ def run_load_business_g(spark, data_dir, tables, brand=BRAND) -> tuple[LoadResul
 
 def run_load_reviews_y(spark, data_dir, tables, brand=BRAND, years=DEFAULT_YEARS,
                        businesses=None) -> tuple[LoadResult, DataFrame]:
-    batch = reviews_y_batch(spark, data_dir, brand, years, businesses)
-    result = load_and_log(tables, "review_y", batch, with_user=True)
+    batch = reviews_y_batch(spark, data_dir, brand, years, businesses).select(*REVIEW_COLUMNS).checkpoint()
+    result = load_and_log(tables, "review_y", batch, with_user=True, materialized=True)
     log_load(tables, f"{bad_date_count(spark, data_dir, brand)} rows dropped for bad dates", "review_y")
     return result, batch
 
 
 def run_load_reviews_g(spark, data_dir, tables, brand=BRAND, years=DEFAULT_YEARS,
                        businesses=None) -> tuple[LoadResult, DataFrame]:
-    batch = reviews_g_batch(spark, data_dir, brand, years, businesses)
-    return load_and_log(tables, "review_g", batch, with_user=True), batch
+    batch = reviews_g_batch(spark, data_dir, brand, years, businesses).select(*REVIEW_COLUMNS).checkpoint()
+    return load_and_log(tables, "review_g", batch, with_user=True, materialized=True), batch
 
 
 def load_business_y(spark: SparkSession, data_dir: str, brand: str = BRAND, max_km: float = 100.0,
@@ -191,10 +191,10 @@ def load_history(spark: SparkSession, data_dir: str, brand: str = BRAND,
         try:
             log_unreadable(spark, data_dir, tables, name)
             result, batch = step()
-            if result.status != "error":
-                batches[name] = batch.select("business_id")
-        except Exception as exc:  # logged; the next dataset still runs
+            batches[name] = batch.select("business_id")
+        except Exception as exc:  # the next dataset still runs
             result = LoadResult(name, "error", 0, note=type(exc).__name__)
-            log_load(tables, f"error: {type(exc).__name__}", name)
+            if not isinstance(exc, LoadFailed):
+                log_load(tables, f"error: {type(exc).__name__}: {exc}", name)
         results.append(result)
     return results_frame(spark, results).select("dataset", "status", "rows_appended")

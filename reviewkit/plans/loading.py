@@ -35,34 +35,24 @@ class LoadResult:
     delta: DataFrame | None = None
 
 
-# Most (year, month) folders a batch may name before pruning is skipped.
-MAX_PRUNED_MONTHS = 5_000
+class LoadFailed(RuntimeError):
+    """A load that stopped or left rows out; its audit row is written."""
 
 
 def batch_months_predicate(batch: DataFrame):
     """A predicate on the ``year`` and ``month`` partition columns that keeps
-    only the folders the batch's rows fall in, null parts included; None
-    when the batch spans too many months for a literal list."""
-    pairs = (batch.select("year", "month").distinct().limit(MAX_PRUNED_MONTHS + 1).collect())
-    if len(pairs) > MAX_PRUNED_MONTHS:
-        return None
-    pred = F.lit(False)
-    for p in pairs:
-        pred = pred | (F.col("year").eqNullSafe(F.lit(p.year).cast("int"))
-                       & F.col("month").eqNullSafe(F.lit(p.month).cast("int")))
-    return pred
+    only the folders the batch's rows fall in, null parts included."""
+    months = [r.m for r in batch.select((F.col("year") * 100 + F.col("month")).alias("m")).distinct().collect()]
+    named = (F.col("year") * 100 + F.col("month")).isin([m for m in months if m is not None])
+    return named | F.col("year").isNull() | F.col("month").isNull() if None in months else named
 
 
 def stored_slice(tables: StoredTables, name: str, batch: DataFrame) -> DataFrame:
     """The stored rows a batch can equal: for tables partitioned by year and
     month only the batch's folders are listed and read."""
     target = tables.read(name)
-    if not tables.exists(name):
-        return target
-    if tables.partitioning(name)[-2:] == ["year", "month"]:
-        pred = batch_months_predicate(batch)
-        if pred is not None:
-            target = target.filter(pred)
+    if tables.exists(name) and tables.partitioning(name)[-2:] == ["year", "month"]:
+        return target.filter(batch_months_predicate(batch))
     return target
 
 
@@ -109,30 +99,23 @@ def log_load(tables: StoredTables, description: str, dataset: str,
 
 def load_and_log(tables: StoredTables, name: str, batch: DataFrame, with_user: bool,
                  verify: bool = True, materialized: bool = False) -> LoadResult:
-    """Append new rows, verify, and log the outcome, turning a failure into
-    an ``error`` outcome instead of stopping the caller."""
+    """Append new rows, verify and log the outcome. A failure, or rows still
+    missing afterwards, are logged as an error and raised as
+    :class:`LoadFailed`."""
     try:
         result = append_new(tables, name, batch, with_user, materialized)
         if verify:
             result.rows_missing = verify_load(tables, name, batch)
-        desc = f"{result.status}: {result.rows_appended} rows appended, {result.rows_missing} missing"
-        if result.note:
-            desc += f"; {result.note}"
-    except Exception as exc:  # a failing dataset is logged and the rest go on
-        result = LoadResult(name, ERROR, 0, note=type(exc).__name__)
-        desc = f"{ERROR}: {type(exc).__name__}: {str(exc)[:200]}"
-    log_load(tables, desc, name)
+        if result.rows_missing:
+            raise RuntimeError(f"{result.rows_appended} rows appended, {result.rows_missing} missing")
+    except Exception as exc:
+        log_load(tables, f"{ERROR}: {type(exc).__name__}: {exc}", name)
+        raise LoadFailed(f"{name}: {exc}") from exc
+    desc = f"{result.status}: {result.rows_appended} rows appended, {result.rows_missing} missing"
+    log_load(tables, f"{desc}; {result.note}" if result.note else desc, name)
     return result
 
 
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     rows = [(r.dataset, r.status, r.rows_appended, r.rows_missing) for r in results]
     return spark.createDataFrame(rows, "dataset string, status string, rows_appended bigint, rows_missing bigint")
-
-
-def audit_log(tables: StoredTables) -> DataFrame:
-    return tables.read("load_log").orderBy("logged_at")
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.filter(F.lit(False))

@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from reviewkit.plans import history
+from reviewkit.plans import feeds, history
 from reviewkit.plans.feeds import daily_feed_run
 from reviewkit.plans.loading import append_new, verify_load
 from reviewkit.plans.scoring import score_all, unscored_count
@@ -113,3 +114,28 @@ def test_json_exports_with_damaged_lines_load(spark, sf0001):
     assert out["review_y"].rows_appended == history.reviews_y_batch(spark, sf0001).count()
     notes = [r.description for r in tables.read("load_log").filter(F.col("dataset") == "review_y").collect()]
     assert sum(int(d.split()[0]) for d in notes if "unreadable" in d) == 2
+
+
+def test_single_load_fails_loudly(spark, sf0001):
+    folder = _without(spark, sf0001, "g_review")
+    with open(os.path.join(folder, "g_review.parquet"), "w") as file:
+        file.write("not a table")  # made up: a damaged export
+    with pytest.raises(Exception, match="g_review"):
+        history.load_reviews_g(spark, folder)
+
+
+def test_daily_run_scores_what_a_stopped_run_left(spark, sf0001, tmp_path, monkeypatch):
+    tables = StoredTables(spark, str(tmp_path / "tables"))
+    (tmp_path / "tables/_models/sentiment").mkdir(parents=True)  # as a stopped save leaves it
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(feeds, "score_rows_into", stop)
+        first = {r.source: r for r in feeds.daily_feed_run(spark, sf0001, tables).collect()}
+    assert all(r.status == "full load" and r.rows_appended > 0 and r.rows_scored == 0 for r in first.values())
+    second = {r.source: r for r in feeds.daily_feed_run(spark, sf0001, tables).collect()}
+    for source, name in (("G", "review_g"), ("Y", "review_y")):
+        assert second[source].status == "already loaded"
+        assert second[source].rows_scored == tables.read(name).filter("text is not null").count()
+    assert all(r.rows_scored == 0 for r in feeds.daily_feed_run(spark, sf0001, tables).collect())

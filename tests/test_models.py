@@ -34,7 +34,7 @@ def test_planted_topics(spark):
     toks = tx.tokenize(df, [])
     vocab = tx.vocabulary_list(tx.build_vocabulary(toks, 100), 100)
     vec = tx.count_vectors(toks, vocab)
-    model = tx.fit_lda(vec, k=2, seed=42, max_iter=30, docs=200)
+    model = tx.fit_lda(vec, k=2, seed=42, max_iter=30)
     top = tx.top_terms(tx.topic_term_weights(model, vocab, spark), 5).collect()
     groups = {}
     for r in top:
@@ -44,7 +44,7 @@ def test_planted_topics(spark):
     assert mix.filter(F.abs(F.col("s") - 1) > 1e-6).count() == 0
 
 
-def test_external_scorer_truncates_and_batches(spark):
+def test_external_scorer_reads_whole_texts(spark):
     from reviewkit.operators.sentiment import external_scorer, score_with
 
     def load():
@@ -52,5 +52,5 @@ def test_external_scorer_truncates_and_batches(spark):
         return lambda texts: [int("good" in t) for t in texts]
 
     df = spark.createDataFrame([("good place",), ("x" * 50 + " good",), (None,), ("bad",)], "text string")
-    out = [r.sentiment for r in score_with(df, external_scorer(load, max_chars=20, batch_rows=2)).collect()]
-    assert out == [1, 0, 0, 0]
+    out = [r.sentiment for r in score_with(df, external_scorer(load, chunk_chars=20, batch_rows=2)).collect()]
+    assert out == [1, 1, 0, 0]
