@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.llm.byte_pairs import decode_ids, encode_texts, read_vocabulary
+from reviewkit.llm.byte_pairs import encode_and_decode, read_vocabulary
 from reviewkit.llm.decontaminate import remove_leaks
 from reviewkit.llm.language import keep_known_language, train_language_model
 from reviewkit.llm.ngram_join import drop_near_duplicates
@@ -50,7 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     text_sha256, the digest of the decoded bytes.
     """
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return decoded.select("row.doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
 
 

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from .words import hash_words, text_parts
 
-KNOWN_PIECES = 1 << 21
-DECODE_BYTES = 1 << 22
+KNOWN_PIECES = 1 << 20
+DECODE_BYTES = 1 << 20
+QUERY_PIECES = 20_000
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 4
 
 # A key is a piece's number times 256 plus a byte position.
@@ -152,7 +153,7 @@ class PieceEncoder:
             if len(token) == 1:
                 self.singles[token[0]] = rank
         self.merges = dict(zip(vocabulary.pairs.tolist(), vocabulary.merged.tolist()))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         self.db.register("given", pa.table({"pair": vocabulary.pairs, "merged": vocabulary.merged}))
         self.db.execute("create table merges as from given")
         self._forget()
@@ -186,7 +187,8 @@ class PieceEncoder:
             self._forget()
         new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
         if len(new):
-            tokens, count = self._contract(data, starts[first[new]], ends[first[new]])
+            spans = [first[new[lo:lo + QUERY_PIECES]] for lo in range(0, len(new), QUERY_PIECES)]
+            tokens, count = map(np.concatenate, zip(*[self._contract(data, starts[at], ends[at]) for at in spans]))
             merged = np.concatenate([self.keys, keys[new]])
             order = np.argsort(merged)
             self.keys = merged[order]
@@ -216,12 +218,12 @@ def _worker_encoder(vocabulary: Vocabulary) -> PieceEncoder:
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     encoder = _worker_encoder(vocabulary)
     for batch in batches:
-        for part, data, offsets in text_parts(batch, limit=1 << 21):
+        for part, data, offsets in text_parts(batch):
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(encoder.encode(data, offsets), pa.binary())], ["row", "ids"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
-    db = duckdb.connect(config={"threads": 1, "memory_limit": "700MB"})
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
     # Every byte is the character of the same number, so that any bytes are valid text.
     db.register("given", pa.table({"token": pa.array(range(len(tokens)), pa.uint32()), "bytes": [t.decode("latin-1") for t in tokens]}))
     db.execute("create table vocabulary as from given")
@@ -260,10 +262,21 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(partial(_decode, tokens=vocabulary.tokens), rows.select("*", F.lit(b"").alias("decoded")).schema)
 
 
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    return _decode(_encode(batches, vocabulary), vocabulary.tokens)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one Python worker per task instead of two."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("string").alias("text"))
+    schema = rows.select("row", F.lit(b"").alias("ids"), F.lit(b"").alias("decoded")).schema
+    return rows.mapInArrow(partial(_encode_and_decode, vocabulary=vocabulary), schema)
+
+
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of each document, and digests of its ids and of the bytes they decode to."""
     vocabulary = read_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return decoded.select("row.doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

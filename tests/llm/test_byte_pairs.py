@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from reviewkit.llm.byte_pairs import PieceEncoder, decode_ids, encode_texts, read_vocabulary
+from reviewkit.llm.byte_pairs import PieceEncoder, decode_ids, encode_and_decode, encode_texts, read_vocabulary
 
 # The split pattern that these vocabularies are used with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,6 +36,7 @@ def test_round_trip(spark, vocabulary, reference):
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as ids", "1 as row")
     out = decode_ids(encode_texts(docs, vocabulary), vocabulary).collect()
     assert len(out) == len(rows)
+    assert sorted(map(str, out)) == sorted(map(str, encode_and_decode(docs, vocabulary).collect()))
     texts = dict(rows)
     for r in out:
         text = texts[r.row.doc_id] or ""
