@@ -9,8 +9,9 @@ threshold. The join is exact and never lists the pairs of a group:
 2. Slice hashes are sorted by Spark; sets that share one gather under the
    smallest set of that slice (their lead).
 3. The sets under a lead are dealt into tiles by size band. Within a pair of
-   tiles, bit counts of hashed bitmaps bound the overlap from above, and
-   sorted-array intersection decides what is left.
+   tiles, bit counts of hashed bitmaps bound the overlap from above. Only sets
+   with a possible partner have their arrays sent, and sorted-array
+   intersection decides.
 4. Tiles return a spanning forest of their links; connected components of
    all of them are the groups.
 """
@@ -31,6 +32,7 @@ from .words import SPACES, as_long, find_words, hash_words, mix, rows_of, separa
 
 TILE_GRAMS = 1 << 16
 BROADCAST_ROWS = 1 << 20
+BITS = 1024
 _RETRIES = 6
 
 
@@ -153,8 +155,11 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for rows, data, offsets in text_parts(batch):
             grams, heads = gram_sets(data, offsets, n)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(heads)), pa.array(set_keys(grams, heads))],
-                                             ["doc_id", "n_shingles", "set"])
+            flags = np.zeros((len(rows), BITS), bool)
+            flags[np.repeat(np.arange(len(rows)), np.diff(heads)), (grams & np.uint64(BITS - 1)).astype(np.int64)] = True
+            maps = np.packbits(flags, axis=1)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(heads)), pa.array(set_keys(grams, heads)), pa.array([m.tobytes() for m in maps], pa.binary())],
+                                             ["doc_id", "n_shingles", "set", "bitmap"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -198,6 +203,28 @@ def _arrays(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, heads)), pa.array(own, pa.binary())], ["set", "grams"])
 
 
+def _possible(size: np.ndarray, other: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets' sizes and bitmaps leave room for a link: bits that one alone has stand for grams that it alone has."""
+    only_a, only_b = (np.bitwise_count(x).sum(-1, dtype=np.int64) for x in (a & ~b, b & ~a))
+    most = np.minimum(size - only_a, other - only_b)
+    return 100 * most >= percent * (size + other - most)
+
+
+def _screen_tile(table: pa.Table, percent: int) -> pa.Table:
+    """The (lead, set) rows of a tile that may link with another one, by bitmaps alone."""
+    size, side = np.asarray(table["n_shingles"]), np.asarray(table["side"])
+    maps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(size), -1)
+    near = np.zeros(len(size), bool)
+    for i in range(len(size) - 1):
+        found = _possible(size[i], size[i + 1:], maps[i], maps[i + 1:], percent)
+        if side.any():
+            found &= side[i + 1:] != side[i]
+        near[i] |= found.any()
+        near[i + 1:] |= found
+    keep = np.flatnonzero(near)
+    return pa.table({"lead": pa.array([table["tile"][0]["lead"].as_py()] * len(keep), pa.int64()), "set": table["set"].take(pa.array(keep))})
+
+
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """A spanning forest of the links among a tile's sorted sets.
 
@@ -219,10 +246,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
             near = near[side[near] != side[i]]
         if not len(near):
             continue
-        only_i = np.bitwise_count(maps[i] & ~maps[near]).sum(1, dtype=np.int64)
-        only_j = np.bitwise_count(maps[near] & ~maps[i]).sum(1, dtype=np.int64)
-        most = np.minimum(size[i] - only_i, size[near] - only_j)
-        near = near[100 * most >= percent * (size[i] + size[near] - most)]
+        near = near[_possible(size[i], size[near], maps[i], maps[near], percent)]
         if not len(near):
             continue
         grams = np.concatenate([sets[j] for j in near])
@@ -277,21 +301,29 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     link with each other. Columns other than doc_id and text are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stage(texts.mapInArrow(partial(_describe, n=n), "doc_id long, n_shingles long, set long"), "sets")
+    described = stage(texts.mapInArrow(partial(_describe, n=n), "doc_id long, n_shingles long, set long, bitmap binary"), "sets")
     sets = described.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
 
     slices = texts.select("text").mapInArrow(partial(_slices, n=n, percent=percent), "slice long, set long")
     leads = stage(slices.repartition("slice").sortWithinPartitions("slice")
                   .mapInArrow(_leads, "lead long, set long").distinct(), "leads")
 
+    # Bitmaps are small; only sets that they leave a partner for have their grams sent around.
+    marks = described.join(leads.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.first("bitmap").alias("bitmap"))
+    sized = sets.select("set", "n_shingles")
+    screened = _tiles(leads.join(sized, "set"), percent).join(marks, "set").join(sized, "set").groupBy("tile")
+    possible = screened.applyInArrow(_tile_function(_screen_tile, percent), "lead long, set long")
+    # A set can have several leads; under the smallest set of its family it is sent once.
+    leads = stage(connected_components(possible, "lead", "set").select(F.col("root").alias("lead"), F.col("node").alias("set")), "families")
+
     wanted = leads.select("set").distinct().join(sets, "set")
     ids = stage(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "wanted")
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
     arrays = texts.join(ids, texts["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select("text").mapInArrow(partial(_arrays, n=n), "set long, grams binary")
-    tiles = _tiles(leads.join(sets.select("set", "n_shingles"), "set"), percent)
+    tiles = _tiles(leads.join(sized, "set"), percent)
     links = (tiles.join(arrays, "set").groupBy("tile")
-             .applyInArrow(_tile_function(percent), "a long, b long"))
+             .applyInArrow(_tile_function(_link_tile, percent), "a long, b long"))
 
     roots = connected_components(links)
     grouped = roots.join(sets, roots["node"] == sets["set"])
@@ -302,10 +334,10 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _tile_function(percent: int) -> Callable[[pa.Table], pa.Table]:
-    def link(table: pa.Table) -> pa.Table:
-        return _link_tile(table, percent)
-    return link
+def _tile_function(work: Callable[[pa.Table, int], pa.Table], percent: int) -> Callable[[pa.Table], pa.Table]:
+    def apply(table: pa.Table) -> pa.Table:
+        return work(table, percent)
+    return apply
 
 
 def trigram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +353,8 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     groups = near_duplicate_groups(docs, n, percent)
     kept = stage(groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("copies")), "kept")
     once, repeated = kept.where("copies = 1"), stage(kept.where("copies > 1"), "repeated")
+    if kept.count() <= BROADCAST_ROWS:
+        once, repeated = F.broadcast(once), F.broadcast(repeated)
 
     def rows_in(ids: DataFrame) -> DataFrame:
         return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
