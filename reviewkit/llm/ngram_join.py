@@ -312,9 +312,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     marks = described.join(leads.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.first("bitmap").alias("bitmap"))
     sized = sets.select("set", "n_shingles")
     screened = _tiles(leads.join(sized, "set"), percent).join(marks, "set").join(sized, "set").groupBy("tile")
-    possible = screened.applyInArrow(_tile_function(_screen_tile, percent), "lead long, set long")
-    # A set can have several leads; under the smallest set of its family it is sent once.
-    leads = stage(connected_components(possible, "lead", "set").select(F.col("root").alias("lead"), F.col("node").alias("set")), "families")
+    leads = stage(screened.applyInArrow(_tile_function(_screen_tile, percent), "lead long, set long").distinct(), "screened")
 
     wanted = leads.select("set").distinct().join(sets, "set")
     ids = stage(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "wanted")
