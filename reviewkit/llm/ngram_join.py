@@ -9,8 +9,9 @@ threshold. The join is exact and never lists the pairs of a group:
 2. Slice hashes are sorted by Spark; sets that share one gather under the
    smallest set of that slice (their lead).
 3. The sets under a lead are dealt into tiles by size band. Within a pair of
-   tiles, bit counts of hashed bitmaps bound the overlap from above, and
-   sorted-array intersection decides what is left.
+   tiles, bit counts of hashed bitmaps bound the overlap from above. Only sets
+   that this leaves a partner have their arrays sent, and sorted-array
+   intersection decides.
 4. Tiles return a spanning forest of their links; connected components of
    all of them are the groups.
 """
@@ -149,12 +150,22 @@ def slice_hashes(grams: np.ndarray, heads: np.ndarray, percent: int) -> tuple[np
     return np.concatenate(hashes), np.concatenate(owners)
 
 
+def bitmaps(grams: np.ndarray, heads: np.ndarray) -> pa.Array:
+    """A bitmap of each set's hashes, with two to four bits for each gram and 64 at least."""
+    bits = 64 << np.ceil(np.log2(np.maximum(np.diff(heads) / 32, 1))).astype(np.int64)
+    first = np.concatenate(([0], np.cumsum(bits)))
+    row = np.repeat(np.arange(len(bits)), np.diff(heads))
+    flags = np.zeros(first[-1], bool)
+    flags[first[row] + (grams & (bits[row] - 1).astype(np.uint64)).astype(np.int64)] = True
+    return pa.Array.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer((first // 8).astype(np.int32)), pa.py_buffer(np.packbits(flags))])
+
+
 def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in text_parts(batch):
             grams, heads = gram_sets(data, offsets, n)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(heads)), pa.array(set_keys(grams, heads))],
-                                             ["doc_id", "n_shingles", "set"])
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(heads)), pa.array(set_keys(grams, heads)), bitmaps(grams, heads)],
+                                             ["doc_id", "n_shingles", "set", "bitmap"])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -198,6 +209,49 @@ def _arrays(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(set_keys(grams, heads)), pa.array(own, pa.binary())], ["set", "grams"])
 
 
+def _may_link(size: int, others: np.ndarray, own: np.ndarray, maps: np.ndarray, percent: int) -> np.ndarray:
+    """Whether bitmaps leave room for a link: a bit that one set alone has stands for a gram that it alone has."""
+    only_own = np.bitwise_count(own & ~maps).sum(1, dtype=np.int64)
+    only_other = np.bitwise_count(maps & ~own).sum(1, dtype=np.int64)
+    most = np.minimum(size - only_own, others - only_other)
+    return 100 * most >= percent * (size + others - most)
+
+
+def with_partners(size: np.ndarray, maps: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> np.ndarray:
+    """Which of a tile's sets may link with another one, by size and bitmap.
+
+    Longer bitmaps are folded to the length of the shorter one's. Two sets that
+    both have a partner already are not compared.
+    """
+    words = np.array([len(x) for x in maps])
+    near = np.zeros(len(size), bool)
+    for width in np.unique(words):
+        rows = np.flatnonzero((words >= width) & (words * percent <= width * 200))
+        folded = np.stack([np.bitwise_or.reduce(maps[k].reshape(-1, width)) for k in rows])
+        for at, i in enumerate(rows[:-1]):
+            later = rows[at + 1:]
+            open_ = ~near[later] if near[i] else np.ones(len(later), bool)
+            if words[i] != width:
+                open_ &= words[later] == width
+            if side is not None:
+                open_ &= side[later] != side[i]
+            there = np.flatnonzero(open_)
+            there = there[np.minimum(size[i], size[later[there]]) * 100 >= percent * np.maximum(size[i], size[later[there]])]
+            there = there[_may_link(size[i], size[later[there]], folded[at], folded[at + 1 + there], percent)]
+            if len(there):
+                near[i] = near[later[there]] = True
+    return near
+
+
+def _screen_tile(table: pa.Table, percent: int) -> pa.Table:
+    """The (lead, set) rows of a tile whose set may have a partner there."""
+    side = np.asarray(table["side"])
+    maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bitmap"]]
+    near = with_partners(np.asarray(table["n_shingles"]), maps, percent, side if side.any() else None)
+    kept = table.filter(pa.array(near))
+    return pa.table({"lead": pa.array([x["lead"] for x in kept["tile"].to_pylist()], pa.int64()), "set": kept["set"]})
+
+
 def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """A spanning forest of the links among a tile's sorted sets.
 
@@ -219,10 +273,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
             near = near[side[near] != side[i]]
         if not len(near):
             continue
-        only_i = np.bitwise_count(maps[i] & ~maps[near]).sum(1, dtype=np.int64)
-        only_j = np.bitwise_count(maps[near] & ~maps[i]).sum(1, dtype=np.int64)
-        most = np.minimum(size[i] - only_i, size[near] - only_j)
-        near = near[100 * most >= percent * (size[i] + size[near] - most)]
+        near = near[_may_link(size[i], size[near], maps[i], maps[near], percent)]
         if not len(near):
             continue
         grams = np.concatenate([sets[j] for j in near])
@@ -277,21 +328,28 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     link with each other. Columns other than doc_id and text are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stage(texts.mapInArrow(partial(_describe, n=n), "doc_id long, n_shingles long, set long"), "sets")
+    described = stage(texts.mapInArrow(partial(_describe, n=n), "doc_id long, n_shingles long, set long, bitmap binary"), "sets")
     sets = described.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
 
     slices = texts.select("text").mapInArrow(partial(_slices, n=n, percent=percent), "slice long, set long")
     leads = stage(slices.repartition("slice").sortWithinPartitions("slice")
                   .mapInArrow(_leads, "lead long, set long").distinct(), "leads")
 
+    sized = sets.select("set", "n_shingles")
+    marked = (described.select("set", "n_shingles", "bitmap").join(leads.select("set").distinct(), "set", "left_semi")
+              .groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")))
+    possible = (_tiles(leads.join(sized, "set"), percent).join(marked, "set").groupBy("tile")
+                .applyInArrow(_tile_function(_screen_tile, percent), "lead long, set long"))
+    leads = stage(possible.distinct(), "screened")
+
     wanted = leads.select("set").distinct().join(sets, "set")
     ids = stage(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "wanted")
     if ids.count() <= BROADCAST_ROWS:
         ids = F.broadcast(ids)
     arrays = texts.join(ids, texts["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi").select("text").mapInArrow(partial(_arrays, n=n), "set long, grams binary")
-    tiles = _tiles(leads.join(sets.select("set", "n_shingles"), "set"), percent)
+    tiles = _tiles(leads.join(sized, "set"), percent)
     links = (tiles.join(arrays, "set").groupBy("tile")
-             .applyInArrow(_tile_function(percent), "a long, b long"))
+             .applyInArrow(_tile_function(_link_tile, percent), "a long, b long"))
 
     roots = connected_components(links)
     grouped = roots.join(sets, roots["node"] == sets["set"])
@@ -302,10 +360,10 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _tile_function(percent: int) -> Callable[[pa.Table], pa.Table]:
-    def link(table: pa.Table) -> pa.Table:
-        return _link_tile(table, percent)
-    return link
+def _tile_function(work: Callable[[pa.Table, int], pa.Table], percent: int) -> Callable[[pa.Table], pa.Table]:
+    def apply(table: pa.Table) -> pa.Table:
+        return work(table, percent)
+    return apply
 
 
 def trigram_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from reviewkit.llm.ngram_join import link_sets, near_duplicate_groups, slice_hashes
+from reviewkit.llm.ngram_join import bitmaps, link_sets, near_duplicate_groups, slice_hashes, with_partners
 
 
 def brute_force(rows, n, percent):
@@ -74,3 +74,19 @@ def test_linked_sets_share_a_slice():
 def test_tile_links_span_each_group():
     sets = [np.arange(k, k + 40, dtype=np.uint64) for k in (0, 1, 2, 3, 500)]
     assert len(link_sets(sets, 90)) == 3
+
+
+def test_bitmaps_keep_every_set_with_a_partner():
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (5, 31, 33, 60, 70, 130, 500, 520, 3000):
+        base = rng.integers(0, 1 << 63, size, np.uint64)
+        edited = base.copy()
+        edited[:size // 10] = rng.integers(0, 1 << 63, size // 10, np.uint64)
+        sets += [np.unique(base), np.unique(edited), np.unique(rng.integers(0, 1 << 63, size, np.uint64))]
+    heads = np.concatenate(([0], np.cumsum([len(x) for x in sets])))
+    maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in bitmaps(np.concatenate(sets), heads)]
+    near = with_partners(np.diff(heads), maps, 80)
+    linked = {k for pair in link_sets(sets, 80) for k in pair}
+    assert linked and all(near[k] for k in linked)
+    assert not near[-1]
