@@ -16,7 +16,7 @@ from reviewkit.llm.decontaminate import remove_leaks
 from reviewkit.llm.language import keep_known_language, train_language_model
 from reviewkit.llm.ngram_join import drop_near_duplicates
 from reviewkit.llm.personal_data import mask_personal_data, train_personal_data
-from reviewkit.llm.staging import stage
+from reviewkit.llm.staging import bound_batches, stage
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -25,21 +25,25 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a language: null, empty, or without a letter."""
+    bound_batches(spark)
     return keep_known_language(docs, train_language_model(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (five-word shingles, 80% alike)."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
+    bound_batches(spark)
     return _recounted(remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
+    bound_batches(spark)
     return _recounted(mask_personal_data(docs, train_personal_data(docs)))
 
 
@@ -49,6 +53,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Returns doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and
     text_sha256, the digest of the decoded bytes.
     """
+    bound_batches(spark)
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     decoded = encode_and_decode(docs.select("doc_id", "text"), vocabulary)
     return decoded.select("row.doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("text_sha256"))
