@@ -318,7 +318,7 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
                       (here > there).cast("int").alias("side"))
 
 
-def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80, screen: bool = True) -> DataFrame:
     """Group documents linked by n-gram sets with a similarity of percent/100 or more.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles`` (size of
@@ -326,9 +326,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     its own included. Words end at white space and A-Z count as a-z. Null and
     empty texts have an empty set and stand alone; repeated rows and copies
     link with each other. Columns other than doc_id and text are ignored.
+
+    ``screen`` compares bitmaps in a step of its own before any arrays are
+    sent. It spares shuffle at low thresholds, where many candidates are
+    false, and costs a step at high ones. The result is the same.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = stage(texts.mapInArrow(partial(_describe, n=n), "doc_id long, n_shingles long, set long, bitmap binary"), "sets")
+    found = texts.mapInArrow(partial(_describe, n=n), "doc_id long, n_shingles long, set long, bitmap binary")
+    described = stage(found if screen else found.drop("bitmap"), "sets")
     sets = described.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"))
 
     slices = texts.select("text").mapInArrow(partial(_slices, n=n, percent=percent), "slice long, set long")
@@ -336,11 +341,12 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
                   .mapInArrow(_leads, "lead long, set long").distinct(), "leads")
 
     sized = sets.select("set", "n_shingles")
-    marked = (described.select("set", "n_shingles", "bitmap").join(leads.select("set").distinct(), "set", "left_semi")
-              .groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")))
-    possible = (_tiles(leads.join(sized, "set"), percent).join(marked, "set").groupBy("tile")
-                .applyInArrow(_tile_function(_screen_tile, percent), "lead long, set long"))
-    leads = stage(possible.distinct(), "screened")
+    if screen:
+        marked = (described.select("set", "n_shingles", "bitmap").join(leads.select("set").distinct(), "set", "left_semi")
+                  .groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")))
+        possible = (_tiles(leads.join(sized, "set"), percent).join(marked, "set").groupBy("tile")
+                    .applyInArrow(_tile_function(_screen_tile, percent), "lead long, set long"))
+        leads = stage(possible.distinct(), "screened")
 
     wanted = leads.select("set").distinct().join(sets, "set")
     ids = stage(wanted.select(F.col("first_id").alias("doc_id")).distinct(), "wanted")
@@ -368,7 +374,7 @@ def _tile_function(work: Callable[[pa.Table, int], pa.Table], percent: int) -> C
 
 def trigram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets are at least 90% alike."""
-    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), n=3, percent=90)
+    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), n=3, percent=90, screen=False)
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
