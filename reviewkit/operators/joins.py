@@ -115,6 +115,21 @@ def new_rows(batch: DataFrame, target: DataFrame, columns: Sequence[str] | None
             .select(*cols))
 
 
+def missing_copies(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """The difference of two multisets: each distinct batch row as often as
+    the target has fewer copies of it (nulls equal).
+
+    Copies of both sides combine to one count before the shuffle. Counts are
+    expanded in two steps, so that no array grows with the number of copies.
+    """
+    cols, step = batch.columns, 1_000_000
+    both = batch.withColumn("_n", F.lit(1)).unionByName(target.select(*cols, F.lit(-1).alias("_n")))
+    lacking = both.groupBy(*cols).agg(F.sum("_n").alias("_n")).filter("_n > 0")
+    return (lacking.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(step).cast("long"))))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.least(F.col("_n") - F.col("_from"), F.lit(step)).cast("int"))))
+            .select(*cols))
+
+
 def unscored_reviews(reviews: DataFrame, scored: DataFrame, review_columns: Sequence[str]) -> DataFrame:
     """Reviews with no equal row in the scored table, ignoring the labels."""
     return new_rows(reviews.select(*review_columns), scored.select(*review_columns), review_columns)
@@ -155,9 +170,10 @@ def state_from_address(df: DataFrame, states: Sequence[tuple[str, str]],
 def enrich_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """City and state of each review's store, by (source, business_id).
 
-    Stores stored twice agree on city and state, so the lookup keeps one row
-    per store and every review row stays one row.
+    If a store's rows disagree, the one whose city, then state, sorts first
+    decides (nulls last), so every review row stays one row.
     """
-    stores = (businesses.groupBy("source", "business_id")
-              .agg(F.min("city").alias("city"), F.min("state").alias("state")))
+    place = F.struct(F.col("city").isNull(), "city", F.col("state").isNull(), "state")
+    stores = (businesses.groupBy("source", "business_id").agg(F.min(place).alias("_place"))
+              .select("source", "business_id", "_place.city", "_place.state"))
     return reviews.join(stores, ["source", "business_id"], "left").select(*reviews.columns, "city", "state")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +28,9 @@ from reviewkit.functions.text import WHITESPACE_CLASS, clean_text, split_ws
 # Executors receive the scoring UDF by value, so they need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What labels reviews: takes rows with text, returns them with ``sentiment`` and ``sentiment_label``.
+Scorer = Callable[[DataFrame], DataFrame]
+
 # A small general-purpose English lexicon used when no word lists are given.
 POSITIVE_WORDS = (
     "amazing", "awesome", "beautiful", "best", "clean", "excellent", "fantastic",
@@ -64,6 +67,11 @@ def lexicon_score(df: DataFrame, positive: Sequence[str] = POSITIVE_WORDS,
             .withColumn("sentiment_label", sentiment_label("sentiment")))
 
 
+def label_by_words(reviews: DataFrame) -> DataFrame:
+    """A scorer that counts words of the built-in lexicon."""
+    return lexicon_score(reviews).drop("pos_hits", "neg_hits", "score")
+
+
 def star_labels(df: DataFrame, text: str = "text") -> DataFrame:
     """Rows with non-empty text and a clear rating: 1 when stars >= 4,
     0 when stars <= 2; others are left out."""
@@ -139,9 +147,10 @@ def external_scorer(load_model, chunk_chars: int = 2000, batch_rows: int = 256):
     """A Spark column function that labels text with an outside model.
 
     ``load_model()`` runs once per Python worker and returns a function from
-    a list of strings to a list of class ids (1 positive). A text longer than
-    ``chunk_chars`` characters is scored in chunks and is positive if any of
-    them is. The model gets at most ``batch_rows`` chunks at a time.
+    a list of strings to a list of class ids (1 positive) or probabilities.
+    A text longer than ``chunk_chars`` characters is scored in chunks, and is
+    positive if their mean, weighted by length, is over a half. The model
+    gets at most ``batch_rows`` chunks at a time.
     """
     @F.pandas_udf("int")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -149,12 +158,14 @@ def external_scorer(load_model, chunk_chars: int = 2000, batch_rows: int = 256):
         for texts in batches:
             chunks = [(row, text[at:at + chunk_chars]) for row, text in enumerate(texts.fillna(""))
                       for at in range(0, max(1, len(text)), chunk_chars)]
-            out = [0] * len(texts)
+            total, size = [0.0] * len(texts), [0] * len(texts)
             for i in range(0, len(chunks), batch_rows):
                 part = chunks[i:i + batch_rows]
-                for (row, _), label in zip(part, predict([text for _, text in part])):
-                    out[row] = max(out[row], int(label))
-            yield pd.Series(out, dtype="int32")
+                for (row, text), label in zip(part, predict([text for _, text in part])):
+                    weight = max(1, len(text))
+                    total[row] += weight * float(label)
+                    size[row] += weight
+            yield pd.Series([int(2 * t > n) for t, n in zip(total, size)], dtype="int32")
 
     return score
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from reviewkit.schemas import CROSSWALK, G_REVIEW, Y_BUSINESS
 from reviewkit.session import new_run_dir
 from reviewkit.sources.files import (
-    convert_to_parquet, file_sizes, list_folders, read_csv, read_exported_csv, read_json_tree,
+    convert_to_parquet, list_folders, read_csv, read_exported_csv, read_json_tree,
     read_jsonl, write_csv, write_sized_parquet,
 )
 from reviewkit.sources.raw import read_raw
@@ -35,13 +35,9 @@ def state_folders(spark: SparkSession, path: str) -> list[str]:
 def rewrite_sized_parquet(spark: SparkSession, data_dir: str, max_mb: float = 100.0,
                           out_dir: str | None = None) -> DataFrame:
     """Rewrite the maps review export as Parquet files of at most
-    ``max_mb`` MB and return the rows as read back. Fails if a file is
-    larger, which would mean the size estimate was wrong."""
+    ``max_mb`` MB and return the rows as read back."""
     out_dir = out_dir or new_run_dir(spark, "sized-parquet")
-    write_sized_parquet(read_raw(spark, data_dir, "g_review"), out_dir, max_mb)
-    too_big = [s for s in file_sizes(spark, f"{out_dir}/data") if s > max_mb * 1e6]
-    if too_big:
-        raise RuntimeError(f"{len(too_big)} files exceed {max_mb} MB")
+    write_sized_parquet(read_raw(spark, data_dir, "g_review"), f"{out_dir}/data", max_mb)
     return spark.read.schema(G_REVIEW).parquet(f"{out_dir}/data")
 
 

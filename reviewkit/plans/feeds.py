@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewkit.operators.sentiment import Scorer
 from reviewkit.plans.conform import conform_feed_g, conform_feed_y
-from reviewkit.plans.loading import ERROR, LoadFailed, LoadResult, batch_months_predicate, load_and_log, log_load
-from reviewkit.plans.scoring import score_rows_into
+from reviewkit.plans.loading import ERROR, LoadFailed, LoadResult, batch_months_predicate, load_and_log, load_copies, log_load
+from reviewkit.plans.scoring import score_rows_into, trained_scorer
 from reviewkit.schemas import REVIEW_COLUMNS
 from reviewkit.session import new_run_dir, use_utc
 from reviewkit.sources.raw import read_raw
@@ -57,23 +58,38 @@ def ingest_feed_y(spark: SparkSession, data_dir: str, tables: StoredTables | Non
     return batch
 
 
+def load_feeds(spark: SparkSession, data_dir: str, tables: StoredTables) -> None:
+    """Store both feeds' reviews apart from history, every copy kept."""
+    load_copies(tables, "feed_review_g", feed_g_batch(spark, data_dir))
+    load_copies(tables, "feed_review_y", feed_y_batch(spark, data_dir))
+
+
+def open_months(tables: StoredTables, name: str) -> DataFrame:
+    """Months with appended rows that no run has finished labelling."""
+    return (tables.read("scoring_months").filter(F.col("dataset") == name)
+            .groupBy("run", "dataset", "year", "month").agg(F.max("done").alias("done")).filter("not done"))
+
+
 def daily_feed_run(spark: SparkSession, data_dir: str, tables: StoredTables | None = None,
-                   model_path: str | None = None) -> DataFrame:
+                   model_path: str | None = None, scorer: Scorer | None = None) -> DataFrame:
     """Ingest both feeds, then label what has text and no label yet.
 
     One outcome row per source; a failing source is reported as ``error``
-    and the other still runs. Every stored row with text and no label is
-    scored, also those that an earlier, stopped run appended. A scoring
+    and the other still runs. The months of each batch are noted before its
+    load, and crossed off once every stored review of theirs has a label; a
+    later run takes up the months of one that stopped in between. A scoring
     failure is logged and leaves the load's own outcome as it is. Returns
     ``source, status, rows_appended, rows_missing, rows_scored``.
     """
     use_utc(spark)
     tables = tables or StoredTables(spark, new_run_dir(spark, "daily-feed"))
-    model_path = model_path or tables.path("_models/sentiment")
-    loads = {}
+    run, loads = uuid.uuid4().hex, {}
     for source, name, make in (("G", "review_g", feed_g_batch), ("Y", "review_y", feed_y_batch)):
         try:
-            loads[source] = (name, run_ingest(tables, name, make(spark, data_dir))[0])
+            batch = make(spark, data_dir).select(*REVIEW_COLUMNS).checkpoint()
+            tables.append("scoring_months", batch.select(F.lit(run).alias("run"), F.lit(name).alias("dataset"),
+                                                         "year", "month", F.lit(False).alias("done")).distinct())
+            loads[source] = (name, load_and_log(tables, name, batch, with_user=True, materialized=True))
         except Exception as exc:  # the other source still runs
             loads[source] = (name, LoadResult(name, ERROR, 0))
             if not isinstance(exc, LoadFailed):
@@ -83,22 +99,13 @@ def daily_feed_run(spark: SparkSession, data_dir: str, tables: StoredTables | No
         scored = 0
         if tables.exists(name):
             try:
-                history = [tables.read(n).select(*REVIEW_COLUMNS) for n, _ in loads.values() if tables.exists(n)]
-                training = reduce(DataFrame.unionByName, history).filter(F.col("text").isNotNull())
-                scored = score_rows_into(tables, unscored_months(tables, name, source), model_path, training)
+                months = open_months(tables, name).checkpoint()
+                label = scorer or trained_scorer(tables, model_path=model_path)
+                scored = score_rows_into(tables, tables.read(name).filter(batch_months_predicate(months)), label)
+                tables.append("scoring_months", months.withColumn("done", F.lit(True)))
                 log_load(tables, f"scored {scored} rows", name)
-            except Exception as exc:  # the rows stay unlabelled and the next run takes them up
+            except Exception as exc:  # the months stay open and the next run takes them up
                 log_load(tables, f"{ERROR} in scoring: {type(exc).__name__}: {exc}", name)
         out.append((source, result.status, result.rows_appended, result.rows_missing, scored))
     return spark.createDataFrame(
         out, "source string, status string, rows_appended bigint, rows_missing bigint, rows_scored bigint")
-
-
-def unscored_months(tables: StoredTables, name: str, source: str) -> DataFrame:
-    """Stored reviews of the months that have more texts than labels."""
-    stored = tables.read(name).filter(F.col("text").isNotNull())
-    scored = tables.read("review_sentiment").filter(F.col("source") == source)
-    per_month = (stored.select("year", "month", F.lit(1).alias("n"))
-                 .unionByName(scored.select("year", "month", F.lit(-1).alias("n")))
-                 .groupBy("year", "month").agg(F.sum("n").alias("n")).filter("n > 0"))
-    return stored.filter(batch_months_predicate(per_month))

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewkit.operators.joins import new_rows, shares_keys
+from reviewkit.operators.joins import missing_copies, new_rows, shares_keys
 from reviewkit.schemas import LOAD_LOG
 from reviewkit.sources.stored import StoredTables
 
@@ -116,6 +116,22 @@ def load_and_log(tables: StoredTables, name: str, batch: DataFrame, with_user: b
     return result
 
 
+def load_copies(tables: StoredTables, name: str, batch: DataFrame) -> int:
+    """Append the copies of batch rows that the table lacks, so that it holds
+    each row at least as often as the batch; verify and log. Several runs over
+    a growing batch leave what one run over the last one would."""
+    batch = batch.select(*tables.read(name).columns).checkpoint()
+    delta = missing_copies(batch, stored_slice(tables, name, batch)).checkpoint()
+    n = delta.count()
+    if n:
+        tables.append(name, delta)
+    missing = missing_copies(batch, stored_slice(tables, name, batch)).count()
+    log_load(tables, f"{ERROR + ': ' if missing else ''}{n} rows appended, {missing} missing", name)
+    if missing:
+        raise LoadFailed(f"{name}: {missing} rows missing after the load")
+    return n
+
+
 def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     rows = [(r.dataset, r.status, r.rows_appended, r.rows_missing) for r in results]
     return spark.createDataFrame(rows, "dataset string, status string, rows_appended bigint, rows_missing bigint")

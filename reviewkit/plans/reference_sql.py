@@ -457,6 +457,81 @@ FROM (
         FROM {reviews()} WHERE text IS NOT NULL))"""
 
 
+def _in_beauty(categories: str) -> str:
+    return f"len(list_filter({categories}, lambda c: c IS NOT NULL AND {BEAUTY.format(c='c', extra='|industry')})) > 0"
+
+
+CURRENT_RATINGS = f"""
+WITH rated AS (
+  SELECT 'G' AS source, gmap_id AS business_id, user_id, CAST(epoch_ms(time) AS DATE) AS day, CAST(rating AS DOUBLE) AS stars
+  FROM g_review WHERE gmap_id IN (SELECT gmap_id FROM g_business WHERE name = {BRAND})
+  UNION ALL
+  SELECT 'Y', business_id, user_id, CAST({y_ts('date')} AS DATE), stars
+  FROM y_review WHERE business_id IN (SELECT business_id FROM y_business WHERE name = {BRAND})
+  UNION ALL
+  SELECT 'G', x.business_id, r.reviewerId, CAST({iso_ts('r.publishedAtDate')} AS DATE), r.stars
+  FROM (SELECT placeId, unnest(reviews) AS r FROM g_feed)
+  JOIN (SELECT business_id, CASE WHEN place_id = 'Sin Valores' THEN business_id ELSE place_id END AS place_id FROM xwalk) x ON place_id = placeId
+  UNION ALL
+  SELECT 'Y', businessId, r.userIDs, CAST({day_ts('r.fechas')} AS DATE), TRY_CAST(split_part(r.stars, ' ', 1) AS DOUBLE)
+  FROM (SELECT businessId, unnest(reviews) AS r FROM y_feed)
+), daily AS (
+  SELECT source, business_id, user_id, day, max(stars) AS stars FROM rated
+  WHERE user_id IS NOT NULL AND stars IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+)
+SELECT source, business_id, user_id, count(*) AS days, min(day) AS first_day, max(day) AS last_day,
+       arg_min(stars, day) AS first_stars, arg_max(stars, day) AS stars, arg_max(stars, day) - arg_min(stars, day) AS change
+FROM daily GROUP BY source, business_id, user_id"""
+
+REVIEW_COVERAGE = """
+SELECT source, business_id, listed, coalesce(held, 0) AS held, CASE WHEN listed <> 0 THEN coalesce(held, 0) / listed END AS coverage
+FROM (SELECT 'G' AS source, gmap_id AS business_id, max(num_of_reviews) AS listed FROM g_business GROUP BY ALL
+      UNION ALL SELECT 'Y', business_id, max(review_count) FROM y_business GROUP BY ALL)
+FULL JOIN (SELECT 'G' AS source, gmap_id AS business_id, count(*) AS held FROM (SELECT DISTINCT * FROM g_review) GROUP BY ALL
+           UNION ALL SELECT 'Y', business_id, count(*) FROM (SELECT DISTINCT * FROM y_review) GROUP BY ALL)
+USING (source, business_id)"""
+
+ELITE_REVIEWER_GAP = f"""
+WITH listed AS (
+  SELECT user_id, ',' || regexp_replace(trim(coalesce(elite, '')), ' *, *', ',', 'g') || ',' AS years FROM y_user
+)
+SELECT CAST(year(ts) AS INTEGER) AS year,
+       CASE WHEN years IS NULL THEN 'unknown'
+            WHEN contains(replace(years, ',20,20,', ',2020,'), ',' || year(ts) || ',') THEN 'elite' ELSE 'regular' END AS member,
+       count(*) AS reviews, avg(stars) AS mean_stars, avg(useful) AS mean_useful
+FROM (SELECT *, {y_ts('date')} AS ts FROM y_review WHERE business_id IN (SELECT business_id FROM y_business WHERE name = {BRAND}))
+LEFT JOIN listed USING (user_id) WHERE ts IS NOT NULL GROUP BY ALL"""
+
+NEARBY_COMPETITORS = f"""
+WITH open AS (
+  SELECT * FROM g_business WHERE state IS DISTINCT FROM 'Permanently closed' AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), pairs AS (
+  SELECT s.gmap_id AS business_id, c.gmap_id AS competitor, c.num_of_reviews AS reviews,
+         2 * 6371 * asin(least(1, sqrt(sin(radians(c.latitude - s.latitude) / 2) ** 2
+           + cos(radians(s.latitude)) * cos(radians(c.latitude)) * sin(radians(c.longitude - s.longitude) / 2) ** 2))) AS km
+  FROM open s JOIN open c ON s.name = {BRAND} AND c.name <> {BRAND} AND s.gmap_id <> c.gmap_id AND {_in_beauty('c.category')}
+), near AS (
+  SELECT business_id, competitor, coalesce(max(reviews), 0) AS reviews, min(km) AS km FROM pairs WHERE km <= 50 GROUP BY ALL
+)
+SELECT business_id, count(competitor) AS competitors, CAST(coalesce(sum(reviews), 0) AS BIGINT) AS competitor_reviews, min(km) AS nearest_km
+FROM (SELECT DISTINCT gmap_id AS business_id FROM open WHERE name = {BRAND}) LEFT JOIN near USING (business_id) GROUP BY business_id"""
+
+SHARED_REVIEWERS = f"""
+WITH ours AS (SELECT DISTINCT gmap_id FROM g_business WHERE name = {BRAND}),
+places AS (
+  SELECT gmap_id, {BRAND} AS name FROM ours
+  UNION ALL SELECT DISTINCT gmap_id, name FROM g_business WHERE {_in_beauty('category')} AND gmap_id NOT IN (FROM ours)
+), rated AS (
+  SELECT p.name, r.user_id, avg(r.rating) AS rating FROM (SELECT DISTINCT * FROM g_review) r JOIN places p USING (gmap_id) GROUP BY ALL
+), own AS (SELECT user_id, rating AS own FROM rated WHERE name = {BRAND})
+SELECT name, count(*) AS reviewers, count(own.user_id) AS shared, count(own.user_id) / (SELECT count(*) FROM own) AS share,
+       avg(own) FILTER (rating IS NOT NULL) AS mean_brand, avg(rating) FILTER (own IS NOT NULL) AS mean_competitor,
+       count(*) FILTER (own > rating) AS prefer_brand, count(*) FILTER (own < rating) AS prefer_competitor
+FROM rated LEFT JOIN own USING (user_id) WHERE name <> {BRAND} GROUP BY name HAVING count(own.user_id) > 0"""
+
+INGEST_JSON_PAYLOADS = f"SELECT DISTINCT * FROM ({INGEST_FEED_G} UNION ALL {INGEST_FEED_Y})"
+
+
 def _reference() -> dict[str, str]:
     return {
         "category_frequency_y": CATEGORY_FREQUENCY_Y,
@@ -512,6 +587,12 @@ def _reference() -> dict[str, str]:
         "overwrite_crosswalk_table": OVERWRITE_CROSSWALK_TABLE,
         "corrupt_record_report": CORRUPT_RECORD_REPORT,
         "review_quality_quarantine": REVIEW_QUALITY_QUARANTINE,
+        "current_ratings": CURRENT_RATINGS,
+        "review_coverage": REVIEW_COVERAGE,
+        "elite_reviewer_gap": ELITE_REVIEWER_GAP,
+        "nearby_competitors": NEARBY_COMPETITORS,
+        "shared_reviewers": SHARED_REVIEWERS,
+        "ingest_json_payloads": INGEST_JSON_PAYLOADS,
     }
 
 

@@ -201,6 +201,12 @@ REVIEW_ENRICHED = T.StructType(REVIEW.fields + [
     T.StructField("state", T.StringType()),
 ])
 
+# What other tools read: reviews with their label and their store's place.
+REVIEW_PUBLISHED = T.StructType(REVIEW_ENRICHED.fields + [
+    T.StructField("sentiment", T.IntegerType()),
+    T.StructField("sentiment_label", T.StringType()),
+])
+
 LOAD_LOG = T.StructType([
     T.StructField("logged_at", T.TimestampType()),
     T.StructField("description", T.StringType()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,21 +40,16 @@ def read_json_tree(spark: SparkSession, root: str, schema: T.StructType,
     return df.withColumn(column, F.get(F.split(folder, "-"), folder_field - 1))
 
 
-def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_payloads(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Landed scraper payloads: a JSON array of items per file.
 
-    An empty payload gives an empty frame with the declared schema.
+    Adds ``file`` and ``damaged``. A file that can't be read to its end gives
+    no items but one row that is marked as damaged; an empty array gives none.
     """
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
-
-
-def read_parquet_tree(spark: SparkSession, root: str,
-                      schema: T.StructType | None = None) -> DataFrame:
-    """One Parquet file or every Parquet file below a folder."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
+    whole = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
+    rows = (spark.read.schema(whole).option("multiLine", "true").option("recursiveFileLookup", "true")
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").json(paths if isinstance(paths, str) else list(paths)))
+    return rows.select(*schema.fieldNames(), F.col("_metadata.file_path").alias("file"), F.col("_corrupt_record").isNotNull().alias("damaged"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -101,22 +97,6 @@ def write_lines(df: DataFrame, path: str, column: str, mode: str = "errorifexist
     df.select(F.col(column).cast("string").alias("value")).write.mode(mode).text(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append to a Parquet table, creating it on first use."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole contents of a Parquet table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def convert_to_parquet(df: DataFrame, path: str, by: list[str]) -> None:
     """Write a raw table as Parquet with one folder per value of ``by``.
 
@@ -128,40 +108,38 @@ def convert_to_parquet(df: DataFrame, path: str, by: list[str]) -> None:
     df.hint("rebalance", *by).write.mode("errorifexists").partitionBy(*by).parquet(path)
 
 
-def write_sized_parquet(df: DataFrame, path: str, max_mb: float = 100.0,
-                        sample_fraction: float = 0.01, safety: float = 0.5) -> int:
-    """Rewrite a table as Parquet files of at most about ``max_mb`` MB each.
+def write_sized_parquet(df: DataFrame, path: str, max_mb: float = 100.0) -> None:
+    """Write a table as Parquet files of at most ``max_mb`` MB (10^6 bytes).
 
-    Spark caps files by rows, not bytes, so the row cap is derived from an
-    estimate: the encoded size of a sample, written once to the same folder's
-    staging area, divided by its row count. ``safety`` leaves room for rows
-    larger than the sample's mean. Returns the row cap used.
+    The table is written in parallel as it comes. Files that turn out too big
+    are written again in parts, by their measured bytes per row, until none is
+    left; all others stay as they are. Fails if a single row is too big.
     """
-    spark = df.sparkSession
-    staging = f"{path}/_sizing"
-    sample = df.sample(fraction=sample_fraction, seed=7)
-    sample.coalesce(1).write.mode("errorifexists").parquet(staging)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(staging)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    sample_bytes = fs.getContentSummary(jvm_path).getLength()
-    sample_rows = spark.read.parquet(staging).count()
-    fs.delete(jvm_path, True)  # the sample folder was made just above
-    bytes_per_row = sample_bytes / sample_rows if sample_rows else 1024.0
-    max_rows = max(1, math.floor(max_mb * 1e6 * safety / max(bytes_per_row, 1.0)))
-    df.write.mode("errorifexists").option("maxRecordsPerFile", max_rows).parquet(f"{path}/data")
-    return max_rows
-
-
-def file_sizes(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[int]:
-    """Sizes in bytes of the data files below ``path``."""
+    spark, limit = df.sparkSession, max_mb * 1e6
+    fs = spark._jvm.org.apache.hadoop.fs
+    df.write.mode("errorifexists").parquet(path)
+    while big := {name: size for name, size in file_sizes(spark, path).items() if size > limit}:
+        rows = spark.read.schema(df.schema).parquet(*big)
+        held = rows.groupBy(F.col("_metadata.file_name").alias("file")).count()
+        count = {r.file: r["count"] for r in held.toLocalIterator()}
+        if min(count.values()) == 1:
+            raise ValueError(f"a row takes more than {max_mb} MB")
+        most = min(count[name.rsplit("/", 1)[1]] * limit / size for name, size in big.items())
+        rows.write.mode("append").option("maxRecordsPerFile", max(1, math.floor(most * 0.8))).parquet(path)
+        for name in big:  # written above, and again in parts since
+            fs.Path(name).getFileSystem(spark._jsc.hadoopConfiguration()).delete(fs.Path(name), False)
+
+
+def file_sizes(spark: SparkSession, path: str, suffix: str = ".parquet") -> dict[str, int]:
+    """Size in bytes of each data file below ``path``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     it = fs.listFiles(jvm_path, True)
-    sizes = []
+    sizes = {}
     while it.hasNext():
         status = it.next()
         if status.getPath().getName().endswith(suffix):
-            sizes.append(status.getLen())
+            sizes[status.getPath().toString()] = status.getLen()
     return sizes
 
 

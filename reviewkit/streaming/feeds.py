@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewkit.operators.joins import new_rows
-from reviewkit.operators.sentiment import load_or_train, score_sentiment
+from reviewkit.operators.sentiment import Scorer, load_or_train, score_sentiment
 from reviewkit.plans.conform import conform_feed_g, conform_feed_y
 from reviewkit.plans.loading import log_load, stored_slice
 from reviewkit.schemas import G_FEED, REVIEW, REVIEW_COLUMNS, Y_FEED
@@ -143,36 +143,37 @@ def latest_counts(spark: SparkSession, tables: StoredTables) -> DataFrame:
     return spark.read.parquet(f"{root}/{max(done)}")
 
 
-def _score_unseen(tables: StoredTables, conform, model_path: str, items: DataFrame, batch_id: int) -> None:
+def _score_unseen(tables: StoredTables, conform, scorer: Scorer, items: DataFrame, batch_id: int) -> None:
     rows = (conform(items).select(*REVIEW_COLUMNS).filter(F.col("text").isNotNull()).distinct())
     rows = rows.checkpoint()
     scored_table = stored_slice(tables, "stream_review_sentiment", rows)
     pending = new_rows(rows, scored_table.select(*REVIEW_COLUMNS)).checkpoint()
     n = pending.count()
     if n:
-        model = PipelineModel.load(model_path)
-        tables.append("stream_review_sentiment", score_sentiment(pending, model))
+        tables.append("stream_review_sentiment", scorer(pending))
     log_load(tables, f"batch {batch_id}: {n} rows labelled", "stream_review_sentiment")
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str, tables: StoredTables | None = None,
-                      training: DataFrame | None = None) -> DataFrame:
+                      training: DataFrame | None = None, landing: str | None = None,
+                      scorer: Scorer | None = None) -> DataFrame:
     """Label each distinct conformed feed review with text once, as the
-    feeds arrive. The model is trained once (on the stored brand reviews
-    unless ``training`` is given) and saved before the streams start, so a
-    restart labels with the same model."""
+    feeds arrive in ``landing`` (default: the data folder). Unless a scorer is
+    given, a model is trained once (on the stored brand reviews unless
+    ``training`` is given) and saved before the streams start, so a restart
+    labels with the same model."""
     from reviewkit.plans.history import brand_reviews
     use_utc(spark)
     tables = tables or StoredTables(spark, new_run_dir(spark, "score-stream"))
-    model_path = tables.path("_models/sentiment")
-    training = training if training is not None else brand_reviews(spark, data_dir).filter(F.col("text").isNotNull())
-    load_or_train(training, model_path)
+    if scorer is None:
+        training = training if training is not None else brand_reviews(spark, data_dir).filter(F.col("text").isNotNull())
+        scorer = partial(score_sentiment, model=load_or_train(training, tables.path("_models/sentiment")))
     crosswalk = read_raw(spark, data_dir, "xwalk")
     for source, schema in (("G", G_FEED), ("Y", Y_FEED)):
         conform = conformer(source, crosswalk)
-        (feed_stream(spark, data_dir, FEED_FILES[source], schema).writeStream
+        (feed_stream(spark, landing or data_dir, FEED_FILES[source], schema).writeStream
          .foreachBatch(lambda items, batch_id, conform=conform:
-                       _score_unseen(tables, conform, model_path, items, batch_id))
+                       _score_unseen(tables, conform, scorer, items, batch_id))
          .option("checkpointLocation", tables.path(f"_checkpoints/score_{source}"))
          .trigger(availableNow=True).start().awaitTermination())
     return tables.read("stream_review_sentiment")

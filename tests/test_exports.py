@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewkit.plans import exports
@@ -36,13 +37,20 @@ def test_parquet_by_state_has_a_folder_per_state(spark, sf001):
     assert len(list_folders(spark, f"{out}/y_business")) == len(states)
 
 
-def test_sized_files_stay_under_the_cap(spark, sf001):
+@pytest.mark.parametrize("max_mb", [0.02, 0.05, 100])
+def test_sized_files_stay_under_the_cap(spark, sf001, max_mb):
     out = new_run_dir(spark, "t-sized")
     df = spark.read.schema(G_REVIEW).parquet(os.path.join(sf001, "g_review.parquet"))
-    write_sized_parquet(df, out, max_mb=0.05)
-    sizes = file_sizes(spark, f"{out}/data")
-    assert len(sizes) > 1 and max(sizes) <= 0.05 * 1e6
-    assert same_rows(spark.read.schema(G_REVIEW).parquet(f"{out}/data"), df)
+    write_sized_parquet(df, out, max_mb)
+    sizes = file_sizes(spark, out).values()
+    assert max(sizes) <= max_mb * 1e6 and (len(sizes) > 1 or max_mb == 100)
+    assert same_rows(spark.read.schema(G_REVIEW).parquet(out), df)
+
+
+def test_a_row_over_the_cap_is_refused(spark):
+    df = spark.range(3).selectExpr("id", "array_join(transform(sequence(1, 2000), x -> sha2(string(x * id), 256)), '') as text")
+    with pytest.raises(ValueError, match="a row takes more"):
+        write_sized_parquet(df, new_run_dir(spark, "t-sized-row"), max_mb=0.01)
 
 
 def test_damaged_json_lines_are_counted_not_fatal(spark):
@@ -83,15 +91,17 @@ def test_crosswalk_table_is_replaced(spark):
 
 def test_feed_payload_json_arrays(spark):
     from reviewkit.schemas import Y_FEED
-    from reviewkit.sources.files import read_feed
+    from reviewkit.sources.files import read_payloads
     root = new_run_dir(spark, "t-feed")
-    # Made-up scraper payloads: one with two items, one empty array.
+    # Made-up scraper payloads: one with two items, one empty array, one cut off.
     items = [{"businessId": "b1", "error": False, "reviews": [{"userIDs": "u1", "fechas": "2023-01-02",
                                                                 "stars": "5 star rating", "reviews": "ok"}]},
              {"businessId": "b2", "error": True, "reviews": []}]
-    spark.createDataFrame([(json.dumps(items),), ("[]",)], "value string").repartition(2).write.text(root)
-    df = read_feed(spark, root, Y_FEED)
-    assert sorted(r.businessId for r in df.collect()) == ["b1", "b2"]
+    for k, text in enumerate([json.dumps(items), "[]", json.dumps(items)[:-5], json.dumps(items, indent=2)]):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{root}/{k}")
+    rows = read_payloads(spark, root, Y_FEED).collect()
+    assert sorted(r.businessId for r in rows if not r.damaged) == ["b1", "b1", "b2", "b2"]
+    assert [(r.businessId, "/2/" in r.file) for r in rows if r.damaged] == [(None, True)]
 
 
 def test_null_profile_matches_pandas(spark, odd):

@@ -3,10 +3,12 @@
 import contextlib
 import io
 
+from reviewkit.operators.filters import month_predicate
 from reviewkit.operators.geo import nearest_points
 from reviewkit.operators.joins import new_rows
 from reviewkit.plans import history, reports
 from reviewkit.plans.loading import stored_slice
+from reviewkit.plans.scoring import stored_reviews
 from reviewkit.session import new_run_dir
 from reviewkit.sources.raw import read_raw
 from reviewkit.sources.stored import StoredTables
@@ -33,7 +35,15 @@ def test_stored_table_reads_only_batch_months(spark, sf001):
     tables = StoredTables(spark, new_run_dir(spark, "t-plan"))
     history.load_reviews_g(spark, sf001, tables=tables)
     batch = tables.read("review_g").filter("year = 2020 AND month = 3")
-    assert "PartitionFilters: [(year" in plan(stored_slice(tables, "review_g", batch))
+    filters = [ln for ln in plan(stored_slice(tables, "review_g", batch)).splitlines() if ln.startswith("PartitionFilters")]
+    assert filters and all("year" in ln and "month" in ln for ln in filters)
+
+
+def test_scoring_reads_only_its_months(spark, sf0001):
+    tables = StoredTables(spark, new_run_dir(spark, "t-plan-scoring"))
+    history.load_reviews_g(spark, sf0001, tables=tables)
+    filters = [ln for ln in plan(stored_reviews(tables).filter(month_predicate([(2020, 3)]))).splitlines() if ln.startswith("PartitionFilters")]
+    assert filters and all("year" in ln and "month" in ln for ln in filters)
 
 
 def test_row_difference_and_nearest_points_use_equi_joins(spark, sf001):

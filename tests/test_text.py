@@ -1,6 +1,7 @@
 """Tokens, stems, vocabulary, counts and the lexicon scorer against plain
 Python on rows built here (null, empty, digits, repeats, odd spaces)."""
 
+import random
 import re
 from collections import Counter
 
@@ -73,3 +74,24 @@ def test_lexicon_scorer(spark):
         assert (r.pos_hits, r.neg_hits, r.score) == (pos, neg, pos - neg)
         assert r.sentiment == int(pos - neg > 0)
         assert r.sentiment_label == ("positive" if pos - neg > 0 else "negative")
+
+
+def test_topics_of_each_label_find_its_groups(spark):
+    from reviewkit.plans.mining import topics_by_sentiment
+    # Made-up reviews: each label has five groups of texts without a word in common.
+    rng, rows, letters = random.Random(5), [], "abcdefghijklmnopqrstuvwxyz"
+    for label in ("negative", "positive"):
+        for group in range(5):
+            words = [f"{label}x{letters[group]}{letters[k]}" for k in range(12)]
+            rows += [(label, " ".join(rng.choices(words, k=rng.randint(8, 15)))) for _ in range(200)]
+    reviews = spark.createDataFrame(rows, "sentiment_label string, text string")
+    out = topics_by_sentiment(spark, "", reviews=reviews).collect()
+    assert len(out) == 100 and {r.reviews for r in out} == {1000}
+    for label in ("negative", "positive"):
+        drawn = []
+        for topic in range(1, 6):
+            top = [r for r in out if r.sentiment_label == label and r.topic == topic]
+            assert all(r.term.startswith(label) for r in top)
+            drawn.append(max(Counter(r.term[-2] for r in top).values()))
+        assert sum(n >= 8 for n in drawn) >= 3, drawn
+    assert topics_by_sentiment(spark, "", {"sentiment_label": ["positive"]}, reviews=reviews).filter("sentiment_label != 'positive'").isEmpty()
