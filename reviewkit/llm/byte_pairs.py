@@ -15,7 +15,7 @@ import heapq
 import os
 import sys
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
 import duckdb
@@ -25,9 +25,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import hash_words, text_parts
+from .words import hash_words, release_memory, text_parts
 
-KNOWN_PIECES = 1 << 20
+KNOWN_PIECES = 1 << 19
 DECODE_BYTES = 1 << 20
 QUERY_PIECES = 20_000
 _LETTER, _NUMBER, _SPACE, _OTHER = 1, 2, 3, 4
@@ -145,19 +145,25 @@ def contract_long(piece: bytes, vocabulary: dict[int, int], singles: np.ndarray)
 
 
 class PieceEncoder:
-    """Tokens of the pieces met so far."""
+    """Tokens of the pieces met so far, found by hash; what comes out is compared with the text itself."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.singles = np.zeros(256, np.int64)
         for rank, token in enumerate(vocabulary.tokens):
             if len(token) == 1:
                 self.singles[token[0]] = rank
-        self.merges = dict(zip(vocabulary.pairs.tolist(), vocabulary.merged.tolist()))
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.vocabulary = vocabulary
+        self.letters = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self.ends = np.cumsum([len(token) for token in vocabulary.tokens])
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
         self.db.register("given", pa.table({"pair": vocabulary.pairs, "merged": vocabulary.merged}))
         self.db.execute("create table merges as from given")
         self._forget()
 
+    @cached_property
+    def merges(self) -> dict[int, int]:
+        return dict(zip(self.vocabulary.pairs.tolist(), self.vocabulary.merged.tolist()))
+
     def _forget(self) -> None:
         self.keys, self.first, self.count, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
@@ -176,6 +182,19 @@ class PieceEncoder:
             piece, tokens = np.insert(piece, spot, [k] * len(more)), np.insert(tokens, spot, more)
         return tokens.astype(np.uint32), np.bincount(piece, minlength=len(starts))
 
+    def _contract_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self._contract(data, starts[lo:lo + QUERY_PIECES], ends[lo:lo + QUERY_PIECES]) for lo in range(0, len(starts), QUERY_PIECES)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _spells(self, ids: np.ndarray, count: np.ndarray, data: np.ndarray, starts: np.ndarray) -> bool:
+        """Whether each piece's tokens have the piece's own bytes."""
+        last = self.ends[ids]
+        size = np.diff(self.ends, prepend=0)[ids]
+        heads = np.cumsum(size) - size
+        if not np.array_equal(np.append(heads, size.sum())[np.cumsum(count) - count], starts) or size.sum() != len(data):
+            return False
+        return np.array_equal(self.letters[np.repeat(last - size - heads, size) + np.arange(len(data))], data)
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         starts = split_pieces(data, offsets)
@@ -187,8 +206,7 @@ class PieceEncoder:
             self._forget()
         new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
         if len(new):
-            spans = [first[new[lo:lo + QUERY_PIECES]] for lo in range(0, len(new), QUERY_PIECES)]
-            tokens, count = map(np.concatenate, zip(*[self._contract(data, starts[at], ends[at]) for at in spans]))
+            tokens, count = self._contract_all(data, starts[first[new]], ends[first[new]])
             merged = np.concatenate([self.keys, keys[new]])
             order = np.argsort(merged)
             self.keys = merged[order]
@@ -198,7 +216,12 @@ class PieceEncoder:
         slot = np.searchsorted(self.keys, keys)[piece]
         count = self.count[slot]
         edges = np.concatenate(([0], np.cumsum(count)))
-        ids = self.tokens[np.repeat(self.first[slot] - edges[:-1], count) + np.arange(edges[-1])].astype("<u4").tobytes()
+        ids = self.tokens[np.repeat(self.first[slot] - edges[:-1], count) + np.arange(edges[-1])]
+        if not self._spells(ids, count, data, starts):
+            # Two different pieces have one hash.
+            ids, count = self._contract_all(data, starts, ends)
+            edges = np.concatenate(([0], np.cumsum(count)))
+        ids = ids.astype("<u4").tobytes()
         bounds = 4 * edges[np.searchsorted(starts, offsets)]
         return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
 
@@ -220,10 +243,11 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
     for batch in batches:
         for part, data, offsets in text_parts(batch):
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(encoder.encode(data, offsets), pa.binary())], ["row", "ids"])
+    release_memory()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
-    db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+    db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB"})
     # Every byte is the character of the same number, so that any bytes are valid text.
     db.register("given", pa.table({"token": pa.array(range(len(tokens)), pa.uint32()), "bytes": [t.decode("latin-1") for t in tokens]}))
     db.execute("create table vocabulary as from given")

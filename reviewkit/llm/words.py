@@ -2,12 +2,14 @@
 
 Texts stay in their Arrow buffers. A word is a maximal run of bytes that are
 not in a set of separators; every such set here is ASCII, so runs of bytes
-and runs of characters agree in UTF-8. A word's 64-bit hash is a polynomial
-over its bytes, taken for all words at once from one running sum.
+and runs of characters agree in UTF-8. A word's 64-bit hash mixes its bytes
+eight at a time, for all words at once; a long word is digested by itself.
 """
 
 from __future__ import annotations
 
+import ctypes
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +23,8 @@ SPACES = [0x20, *range(0x09, 0x0E)]
 # Everything in ASCII but digits and letters.
 SYMBOLS = [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 
-_BASE = 0x9E3779B97F4A7C1B
-_MASK = (1 << 64) - 1
+# Words of more bytes than this are rare, and digested one by one.
+LONG_WORD = 64
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,21 +38,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_LETTERS = _BYTES.copy()
-_LETTERS[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[ord("A"):ord("Z") + 1] += 32
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse, up to the longest text part so far."""
-    if len(_powers[0]) < n:
-        size = max(n, PART_BYTES * 2)
-        for k, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers
+def small_letters(data: np.ndarray) -> np.ndarray:
+    """The same bytes with A-Z as a-z."""
+    return _SMALL[data]
 
 
 def text_parts(batch: pa.RecordBatch, column: str = "text",
@@ -98,10 +92,29 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tupl
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
     """A 64-bit hash of each span of bytes; A-Z count as a-z unless ``exact``."""
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_BYTES if exact else _LETTERS)[data] * power[:len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:len(data)] = data if exact else small_letters(data)
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    size = ends - starts
+    out = mix(size.astype(np.uint64))
+    left = np.flatnonzero((size > 0) & (size <= LONG_WORD))
+    at = 0
+    while len(left):
+        rest = size[left] - at
+        block = eight[starts[left] + at] << (8 * np.maximum(8 - rest, 0)).astype(np.uint64)
+        out[left] = mix(out[left] * np.uint64(0x9E3779B97F4A7C15) + block)
+        left, at = left[rest > 8], at + 8
+    for k in np.flatnonzero(size > LONG_WORD).tolist():
+        out[k] = int.from_bytes(hashlib.blake2b(padded[starts[k]:ends[k]], digest_size=8).digest(), "little")
+    return out
+
+
+def release_memory() -> None:
+    """Give memory that numpy and Arrow keep for later back to the system; Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def rows_of(starts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
