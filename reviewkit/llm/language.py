@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from .words import SYMBOLS, as_long, find_words, hash_words, mix, rows_of, separator_table, text_parts
 
-SAMPLE_DOCS = 5_000
-MODEL_ROWS = 1 << 18
+SAMPLE_DOCS = 1_500
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 _LETTERS = separator_table(SYMBOLS + list(range(0x30, 0x3A)))
@@ -72,12 +71,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                      ["lang", "level", "key", "count"])
 
 
-def train_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, model_rows: int = MODEL_ROWS) -> LanguageModel:
+def train_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from rows with a text and a ``lang``.
 
     About ``sample_docs`` documents of each language are used, chosen by a
-    hash of the text. The model keeps the ``model_rows`` most frequent words
-    and sequences, which bounds what is sent to the executors.
+    hash of the text. The model has every word and sequence of these, so the
+    sample bounds what is sent to the executors.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
     size = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -88,15 +87,14 @@ def train_language_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, model_
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     counts = sample.mapInArrow(_count, "lang string, level int, key long, count long").groupBy("level", "key", "lang").agg(F.sum("count").alias("count"))
     wide = counts.groupBy("level", "key").agg(*[F.sum(F.when(F.col("lang") == lang, F.col("count")).otherwise(0)).alias(f"c{k}") for k, lang in enumerate(languages)])
-    total = sum((F.col(f"c{k}") for k in range(len(languages))), F.lit(0))
-    table = wide.orderBy(total.desc(), "key").limit(model_rows).toArrow()
+    table = wide.toArrow()
     keys, level = np.asarray(table["key"]).view(np.uint64), np.asarray(table["level"])
     found = np.stack([np.asarray(table[f"c{k}"]) for k in range(len(languages))], 1) + 0.5
     scores = np.zeros(found.shape)
     for k in range(LONGEST_GRAM + 1):
         scores[level == k] = np.log(found[level == k] / found[level == k].sum(0))
     order = np.argsort(keys)
-    return LanguageModel(languages, keys[order], scores[order])
+    return LanguageModel(languages, keys[order], scores[order].astype(np.float32))
 
 
 def _find(model: LanguageModel, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,8 +11,10 @@ away, in a bounded sample of stretches.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from .words import text_parts
 KINDS = ["email", "ip", "card", "phone"]
 TRAINING_STRETCHES = 600
 LONGEST_SPAN = 14
+WINDOW = 4096
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -159,40 +162,79 @@ def train_spans(stretches: list[str], passes: int = 12, rate: float = 0.3) -> np
     return weights
 
 
+class _Shapes(dict):
+    """Digits are 9 and letters a; everything else stays."""
+
+    def __missing__(self, code: int) -> str:
+        self[code] = _shape(chr(code))
+        return self[code]
+
+
+_shapes = _Shapes()
+
+
+def _possible(text: str) -> tuple[np.ndarray, Iterator[tuple[int, int]]]:
+    """Token edges, and the candidate spans (by last, then first token) with as many digits or marks as some kind needs."""
+    edges = np.fromiter((m.start() for m in _TOKEN.finditer(text)), np.int64)
+    edges = np.append(edges, len(text))
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    digits, dots, ats = (np.concatenate(([0], np.cumsum(x, dtype=np.int32)))[edges] for x in ((codes >= 0x30) & (codes <= 0x39), codes == 0x2E, codes == 0x40))
+
+    def spans() -> Iterator[tuple[int, int]]:
+        for lo in range(1, len(edges), WINDOW):
+            last = np.arange(lo, min(lo + WINDOW, len(edges)))[:, None]
+            first = last - np.arange(LONGEST_SPAN, 0, -1)
+            inside = np.maximum(first, 0)
+            fits = (first >= 0) & (edges[last] - edges[inside] < 100) & (
+                ((digits[last] - digits[inside] >= 10) & (digits[last] - digits[inside] <= 19)) | (ats[last] > ats[inside]) | (dots[last] - dots[inside] == 3))
+            for row, column in zip(*(x.tolist() for x in np.nonzero(fits))):
+                yield int(first[row, column]), lo + row
+    return edges, spans()
+
+
 def field_spans(text: str, weights: np.ndarray) -> list[Span]:
-    """The best segmentation of every stretch of a text; kinds that a span's content rules out don't count."""
+    """The best segmentation of every stretch of a text; kinds that a span's content rules out don't count.
+
+    A stretch is read in windows of tokens. What is kept of earlier ones are
+    the places where the best score rose, so memory stays small however long
+    a table of numbers is.
+    """
     found = []
     for m in _STRETCH.finditer(text):
         if "@" not in m[0] and sum(map(m[0].count, "0123456789")) < 7:
             continue
-        edges, spans, rows = _candidates(m[0])
-        scores = rows @ weights.T
-        best, back = [0.0] * len(edges), [None] * len(edges)
-        k = 0
-        for j in range(1, len(edges)):
-            best[j] = best[j - 1]
-            while k < len(spans) and spans[k][1] == j:
-                i = spans[k][0]
-                for kind in np.flatnonzero(scores[k] > 0).tolist():
-                    if best[i] + scores[k, kind] > best[j] and valid(KINDS[kind], m[0][edges[i]:edges[j]]):
-                        best[j], back[j] = best[i] + scores[k, kind], (i, kind)
-                k += 1
-        j = len(edges) - 1
-        while j > 0:
-            if back[j] and best[j] != best[j - 1]:
-                i, kind = back[j]
-                found.append((KINDS[kind], m.start() + edges[i], m.start() + edges[j]))
-                j = i
-            else:
-                j -= 1
+        edges, spans = _possible(m[0])
+        shape = m[0].translate(_shapes)
+        stops, scores, steps = [0], [0.0], [(0, 0)]
+        for i, j in spans:
+            lo, hi = int(edges[i]), int(edges[j])
+            own = weights @ _features(shape[lo:hi], shape[max(lo - 1, 0):lo], shape[hi:hi + 1])
+            if own.max() <= 0:
+                continue
+            before = scores[bisect_right(stops, i) - 1]
+            for kind in np.flatnonzero(own > 0).tolist():
+                if before + own[kind] > scores[-1] and valid(KINDS[kind], m[0][lo:hi]):
+                    if stops[-1] == j:
+                        scores[-1], steps[-1] = before + own[kind], (i, kind)
+                    else:
+                        stops.append(j), scores.append(before + own[kind]), steps.append((i, kind))
+        at = len(stops) - 1
+        while at:
+            i, kind = steps[at]
+            found.append((KINDS[kind], m.start() + int(edges[i]), m.start() + int(edges[stops[at]])))
+            at = bisect_right(stops, i) - 1
     return found
 
 
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and those with the field's spans that touch none of them."""
     base = pattern_spans(text)
-    more = [s for s in field_spans(text, weights) if not any(s[1] < b[2] and b[1] < s[2] for b in base)]
-    return base, sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0])))
+    reach, starts = list(accumulate((b[2] for b in base), max)), [b[1] for b in base]
+
+    def free(span: Span) -> bool:
+        before = bisect_left(starts, span[2])
+        return not before or reach[before - 1] <= span[1]
+    return base, sorted(base + list(filter(free, field_spans(text, weights))), key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def _suspects(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -211,7 +253,8 @@ def _find(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa
             out: list[list[dict]] = [[] for _ in range(len(part))]
             for row in _suspects(data, offsets).tolist():
                 base, spans = all_spans(data[offsets[row]:offsets[row + 1]].tobytes().decode(), weights)
-                out[row] = [{"kind": k, "start": a, "end": b, "base": (k, a, b) in base} for k, a, b in spans]
+                exact = set(base)
+                out[row] = [{"kind": k, "start": a, "end": b, "base": (k, a, b) in exact} for k, a, b in spans]
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), pa.array(out, _SPANS)], ["row", "text", "spans"])
 
 
