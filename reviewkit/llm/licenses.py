@@ -3,7 +3,8 @@
 Every rolling word k-gram of the corpus meets the positions where license
 templates have it. Matches with the same offset between text and template lie
 on one diagonal; neighbouring diagonals belong together when a few words were
-added or left out. What covers enough of a template counts as that license.
+added or left out. A span is then read word by word, and counts as a license if it holds
+enough of the template and little else.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .words import SYMBOLS, as_long, find_words, hash_words, mix, rows_of, separator_table, text_parts
@@ -105,6 +106,23 @@ def template_positions(spark: SparkSession, templates: list[tuple[str, str]]) ->
     return spark.createDataFrame(rows, "template int, label string, template_grams int, at int, gram long")
 
 
+def verified_cover(met: Column, template_words: Column) -> Column:
+    """How much of a template a span holds as a passage, 0 to 1.
+
+    Goes through the span word by word: every word of the text stands for one
+    word of the template at most, in the template's order. Words of the span
+    that stand for none count against it, as missing ones do.
+    """
+    start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("position"))
+
+    def step(done: Column, gram: Column) -> Column:
+        new = F.greatest(F.lit(0).cast("long"), F.least(F.lit(GRAM).cast("long"), gram["at"] + GRAM - done["at"], gram["position"] + GRAM - done["position"]))
+        return F.when(new > 0, F.struct((done["words"] + new).alias("words"), (gram["at"] + GRAM).alias("at"), (gram["position"] + GRAM).alias("position"))).otherwise(done)
+    words = F.aggregate(met, start, step)["words"]
+    length = F.element_at(met, -1)["position"] + GRAM - F.element_at(met, 1)["position"]
+    return words / (template_words + F.greatest(length - words, F.lit(0)))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None, least_cover: float = LEAST_COVER) -> DataFrame:
     """Licenses named or quoted in each text.
 
@@ -128,8 +146,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     by_diagonal = Window.partitionBy("uid", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > NEAR_DIAGONALS, F.lit(True)).cast("int")
     spans = diagonals.withColumn("new", apart).withColumn("span", F.sum("new").over(by_diagonal)).groupBy("uid", "template", "label", "template_grams", "span").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("votes"), *own)
-    cover = F.col("votes") / F.col("template_grams")
+        F.array_sort(F.flatten(F.collect_list(F.transform("covered", lambda at: F.struct((at + F.col("diagonal")).alias("position"), at.cast("long").alias("at")))))).alias("met"), *own)
+    cover = verified_cover(F.col("met"), F.col("template_grams") + GRAM - 1)
     found = spans.withColumn("cover", F.when(F.col("template").isNotNull(), cover)).groupBy("uid").agg(
         *own, F.sort_array(F.collect_set(F.when(F.col("cover") >= least_cover, F.col("label")))).alias("found"), F.max("cover").alias("cover"))
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base", "found",

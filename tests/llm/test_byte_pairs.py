@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 import tiktoken
 
+from reviewkit.llm import byte_pairs
 from reviewkit.llm.byte_pairs import PieceEncoder, decode_ids, encode_and_decode, encode_texts, read_vocabulary
+from reviewkit.llm.words import hash_words
 
 # The split pattern that these vocabularies are used with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,3 +45,20 @@ def test_round_trip(spark, vocabulary, reference):
         assert bytes(r.decoded).decode() == text
         assert np.frombuffer(bytes(r.ids), "<u4").tolist() == reference.encode_ordinary(text)
     assert decode_ids(encode_texts(docs.limit(0), vocabulary), vocabulary).count() == 0
+
+
+def test_words_that_a_simple_hash_confuses_stay_apart():
+    for size in (8, 64, 1024, 4096):
+        one = "".join("ab"[k.bit_count() % 2] for k in range(size))
+        data = np.frombuffer((one + one.translate(str.maketrans("ab", "ba"))).encode(), np.uint8)
+        first, second = hash_words(data, np.array([0, size]), np.array([size, 2 * size]))
+        assert first != second
+
+
+def test_pieces_with_one_hash_keep_their_own_tokens(monkeypatch):
+    vocabulary = byte_pairs.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    text = "one two, three fourteen".encode()
+    data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    want = byte_pairs.PieceEncoder(vocabulary).encode(data, offsets)
+    monkeypatch.setattr(byte_pairs, "hash_words", lambda data, starts, ends, exact: np.ones(len(starts), np.uint64))
+    assert byte_pairs.PieceEncoder(vocabulary).encode(data, offsets) == want

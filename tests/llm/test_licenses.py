@@ -26,3 +26,14 @@ def test_phrases_and_templates(spark, make_text):
         assert 0 <= r.score <= 1
     assert got[8].found == got[9].found == ["bsd"] and got[8].score == 1 and got[10].found == [] and got[12].score == 0
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_scattered_pieces_of_a_template_are_no_license(spark):
+    template = next(text for label, text in TEMPLATES if label == "bsd")
+    words = template.split()
+    scattered = " zebra ".join(" ".join(words[k:k + 3]) for k in range(len(words) - 2))
+    changed = " ".join(words[:8] + ["indeed"] + words[8:12] + words[13:])
+    docs = spark.createDataFrame([(1, template), (2, scattered), (3, f"x y z {changed} and more"), (4, None)], "doc_id long, text string")
+    found = {r.doc_id: (r.found, r.score) for r in scan_licenses(docs).collect()}
+    assert found[1] == (["bsd"], 1.0) and found[3][0] == ["bsd"] and 0.8 < found[3][1] < 1
+    assert found[2][0] == [] and found[2][1] < 0.5 and found[4] == ([], 0.0)
