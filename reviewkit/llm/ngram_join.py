@@ -30,7 +30,8 @@ from .components import connected_components
 from .staging import stage
 from .words import SPACES, as_long, find_words, hash_words, mix, rows_of, separator_table, text_parts
 
-TILE_GRAMS = 1 << 16
+TILE_GRAMS = 1 << 18
+LEAST_GRAMS = 64
 BROADCAST_ROWS = 1 << 20
 _RETRIES = 6
 
@@ -301,13 +302,16 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     Adds ``tile`` (the pair of tiles) and ``side``. Sets under one lead that
     fit a single tile stay together; else bands are so wide that linked sets
     are in the same band or the next one, and each band has as many tiles as
-    its grams need.
+    its grams need. A set counts as LEAST_GRAMS at least, which bounds a
+    tile's sets. Each set is sent once for each tile that it meets, so fewer,
+    larger tiles send less.
     """
-    total = members.groupBy("lead").agg(F.sum("n_shingles").alias("grams"))
+    weight = F.greatest("n_shingles", F.lit(LEAST_GRAMS))
+    total = members.groupBy("lead").agg(F.sum(weight).alias("grams"))
     step = F.lit(float(np.log(100 / percent) * 1.001 + 1e-9))
     banded = members.join(total, "lead").select(
         "lead", "set", F.when(F.col("grams") <= TILE_GRAMS, 0).otherwise((F.log("n_shingles") / step).cast("long") + 1).alias("band"), "n_shingles")
-    tiles = banded.groupBy("lead", "band").agg(F.ceil(F.sum("n_shingles") / TILE_GRAMS).alias("tiles"))
+    tiles = banded.groupBy("lead", "band").agg(F.ceil(F.sum(weight) / TILE_GRAMS).alias("tiles"))
     own = banded.join(tiles, ["lead", "band"]).withColumn("own", F.pmod(F.xxhash64("set"), "tiles"))
     reach = own.withColumn("shift", F.explode(F.when(F.col("band") == 0, F.array(F.lit(0))).otherwise(F.array(F.lit(-1), F.lit(0), F.lit(1)))))
     other = tiles.select("lead", (F.col("band")).alias("other_band"), F.col("tiles").alias("others"))
