@@ -10,6 +10,8 @@ gazetteer, so they are broadcast; queries are partitioned as they come.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +71,9 @@ def _nearest_at(probe: DataFrame, grid: DataFrame, level: int, side: float) -> D
                     F.col("_best._d").alias("distance_km")))
 
 
-def within_radius(centres: DataFrame, points: DataFrame, radius_km: float, splits: int = 8) -> DataFrame:
-    """Pairs of a centre and a point at most ``radius_km`` apart.
+def within_radius(centres: DataFrame, points: DataFrame, radius_km: float, splits: int = 8, equal: Sequence[str] = ()) -> DataFrame:
+    """Pairs of a centre and a point at most ``radius_km`` apart, with the
+    same values in the ``equal`` columns, which are not returned.
 
     Both sides have ``latitude`` and ``longitude``; other column names must
     differ. Returns the other columns of both and ``distance_km``. Cells are
@@ -79,15 +82,15 @@ def within_radius(centres: DataFrame, points: DataFrame, radius_km: float, split
     several tasks.
     """
     side = max(chord_for_km(radius_km), 1e-7) * (1 + 1e-9)
-    own = [c for c in centres.columns if c not in ("latitude", "longitude")]
-    other = [c for c in points.columns if c not in ("latitude", "longitude")]
+    own = [c for c in centres.columns if c not in ("latitude", "longitude", *equal)]
+    other = [c for c in points.columns if c not in ("latitude", "longitude", *equal)]
     cell = ["_cx", "_cy", "_cz", "_split"]
     spread = (_cells(points, side).withColumnsRenamed({"latitude": "p_lat", "longitude": "p_lon"})
               .withColumn("_split", F.pmod(F.xxhash64(*other, "p_lat", "p_lon"), F.lit(splits))))
     around = (_cells(centres, side).withColumn("_o", F.explode(_offsets()))
               .withColumns({c: F.col(c) + F.col(f"_o.d{c[-1]}") for c in cell[:3]})
               .withColumn("_split", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long")))))
-    return (around.join(spread, cell).withColumn("distance_km", haversine_km("latitude", "longitude", "p_lat", "p_lon"))
+    return (around.join(spread, [*equal, *cell]).withColumn("distance_km", haversine_km("latitude", "longitude", "p_lat", "p_lon"))
             .filter(F.col("distance_km") <= radius_km).select(*own, *other, "distance_km"))
 
 

@@ -31,12 +31,14 @@ def blank_share_elite(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.blank_share(read_raw(spark, data_dir, "y_user", ["elite"]), "elite")
 
 
-def _member(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
+def _member(df: DataFrame, ids: DataFrame, key: str, flag: str, splits: int = 16) -> DataFrame:
     """Add a boolean ``flag``: whether ``key`` occurs in ``ids``. The id set
-    is made distinct first, so the left join keeps every row once."""
-    marks = ids.select(F.col(ids.columns[0]).alias(key)).distinct().withColumn(flag, F.lit(True))
-    return (df.join(marks, key, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    is made distinct first, so the left join keeps every row once. The rows
+    of a key are dealt over ``splits`` tasks, each with its copy of the ids."""
+    marks = (ids.select(F.col(ids.columns[0]).alias(key)).distinct()
+             .select(key, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long"))).alias("_split"), F.lit(True).alias(flag)))
+    return (df.withColumn("_split", F.pmod(F.xxhash64(*df.columns), F.lit(splits))).join(marks, [key, "_split"], "left")
+            .select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag)))
 
 
 def quarantine_y(spark: SparkSession, data_dir: str) -> DataFrame:

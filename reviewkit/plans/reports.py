@@ -28,9 +28,11 @@ from reviewkit.plans.conform import (
 )
 from reviewkit.plans.feeds import feed_reviews
 from reviewkit.plans.history import brand_ids_g, brand_reviews, brand_stores
+from reviewkit.plans.loading import log_load
 from reviewkit.session import new_run_dir, use_utc
 from reviewkit.sources.files import write_lines
 from reviewkit.sources.raw import read_raw
+from reviewkit.sources.stored import StoredTables
 
 # Keywords that pick the beauty industry's categories, matched ignoring case.
 # The leading space of " spa" keeps "Spa" and "Spaces" out and "Day Spas" in.
@@ -188,7 +190,7 @@ def review_volume_by_hour(spark: SparkSession, data_dir: str, brand: str = BRAND
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str, brand: str = BRAND,
-                              rsd: float = 0.01) -> DataFrame:
+                              rsd: float = 0.02) -> DataFrame:
     """Rows and a HyperLogLog++ estimate of distinct reviewers per store,
     platform and year; the sketches merge map-side, so a hot store costs
     one sketch per task."""
@@ -346,17 +348,21 @@ def state_from_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_state(raw, region_lookup(spark, data_dir)).select("gmap_id", "address", "state_code", "method")
 
 
-def fill_region_from_coords(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
+def fill_region_from_coords(spark: SparkSession, data_dir: str, max_km: float = 100.0,
+                            tables: StoredTables | None = None) -> DataFrame:
     """For review-site businesses with a null or ``AB`` state, the nearest
-    gazetteer point's region when within ``max_km``."""
+    gazetteer point's region when within ``max_km``. How many of them stay
+    unresolved is written to the load log."""
     raw = read_raw(spark, data_dir, "y_business", ["business_id", "state", "latitude", "longitude"])
     needs = F.col("state").isNull() | (F.col("state") == "AB")
     near = nearest_points(raw.filter(needs), read_raw(spark, data_dir, "gazetteer"))
     joined = raw.join(near, ["latitude", "longitude"], "left")
     within = needs & (F.col("distance_km") <= max_km)
-    return joined.select("business_id", F.col("state").alias("old_state"),
-                         F.when(within, region_slug(F.col("point_state"))).otherwise(F.col("state")).alias("new_state"),
-                         F.when(needs, F.col("distance_km")).alias("distance_km"))
+    filled = joined.select("business_id", F.col("state").alias("old_state"),
+                           F.when(within, region_slug(F.col("point_state"))).otherwise(F.col("state")).alias("new_state"),
+                           F.when(needs, F.col("distance_km")).alias("distance_km")).checkpoint()
+    log_load(tables or StoredTables(spark, new_run_dir(spark, "regions")), f"{unresolved_regions(filled)} rows with unresolved state", "business_y")
+    return filled
 
 
 def unresolved_regions(filled: DataFrame) -> int:

@@ -95,3 +95,13 @@ def test_topics_of_each_label_find_its_groups(spark):
             drawn.append(max(Counter(r.term[-2] for r in top).values()))
         assert sum(n >= 8 for n in drawn) >= 3, drawn
     assert topics_by_sentiment(spark, "", {"sentiment_label": ["positive"]}, reviews=reviews).filter("sentiment_label != 'positive'").isEmpty()
+
+
+def test_bags_and_frequencies_read_each_row_once(spark):
+    rows = [("G", ["b", "a", "b", "zz"]), ("G", ["b"]), ("Y", []), ("Y", ["zz"]), ("Y", None)]
+    tokens = spark.createDataFrame(rows, "source string, tokens array<string>")
+    counts = term_frequency(tokens)
+    assert sorted(map(tuple, counts.collect())) == [("G", "a", 1, 1), ("G", "b", 3, 2), ("G", "zz", 1, 1), ("Y", "zz", 1, 1)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
+    bags = bag_of_words(tokens.filter("tokens is not null"), ["a", "b"])
+    assert [r.counts for r in bags.collect()] == [{"a": 1, "b": 2}, {"b": 1}, {}, {}]
