@@ -77,20 +77,22 @@ def within_radius(centres: DataFrame, points: DataFrame, radius_km: float, split
 
     Both sides have ``latitude`` and ``longitude``; other column names must
     differ. Returns the other columns of both and ``distance_km``. Cells are
-    as wide as the radius, so a centre looks at 27 of them. The points of a
-    cell are dealt over ``splits`` keys, so that a crowded city is shared by
-    several tasks.
+    twice as wide as the radius, so a centre reaches two in each direction of
+    space. The points of a cell are dealt over ``splits`` keys, so that a
+    crowded city is shared by several tasks.
     """
-    side = max(chord_for_km(radius_km), 1e-7) * (1 + 1e-9)
+    reach = max(chord_for_km(radius_km), 1e-7) * (1 + 1e-9)
     own = [c for c in centres.columns if c not in ("latitude", "longitude", *equal)]
     other = [c for c in points.columns if c not in ("latitude", "longitude", *equal)]
     cell = ["_cx", "_cy", "_cz", "_split"]
-    spread = (_cells(points, side).withColumnsRenamed({"latitude": "p_lat", "longitude": "p_lon"})
+    spread = (_cells(points, 2 * reach).withColumnsRenamed({"latitude": "p_lat", "longitude": "p_lon"})
               .withColumn("_split", F.pmod(F.xxhash64(*other, "p_lat", "p_lon"), F.lit(splits))))
-    around = (_cells(centres, side).withColumn("_o", F.explode(_offsets()))
-              .withColumns({c: F.col(c) + F.col(f"_o.d{c[-1]}") for c in cell[:3]})
-              .withColumn("_split", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long")))))
-    return (around.join(spread, [*equal, *cell]).withColumn("distance_km", haversine_km("latitude", "longitude", "p_lat", "p_lon"))
+    around = centres
+    for name, at in zip(cell, unit_vector(F.col("latitude"), F.col("longitude"))):
+        around = around.withColumn(name, F.explode(F.sequence(F.floor((at - reach) / (2 * reach)), F.floor((at + reach) / (2 * reach)))))
+    around = around.withColumn("_split", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long"))))
+    # A size estimated before the cells are listed is far too small, so neither side may be broadcast by it.
+    return (around.join(spread.hint("merge"), [*equal, *cell]).withColumn("distance_km", haversine_km("latitude", "longitude", "p_lat", "p_lon"))
             .filter(F.col("distance_km") <= radius_km).select(*own, *other, "distance_km"))
 
 

@@ -17,9 +17,11 @@ from reviewkit.sources.raw import read_raw
 
 
 def _placed(businesses: DataFrame, key: str) -> DataFrame:
-    """Businesses with valid coordinates, and their name without case and outer white space."""
-    return (businesses.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
-            .select(key, "latitude", "longitude", strip_ws(F.lower("name")).alias("shop")).distinct())
+    """Businesses with valid coordinates, each with its spots: the name without
+    case and outer white space, and where it is."""
+    at = F.struct(strip_ws(F.lower("name")).alias("shop"), "latitude", "longitude")
+    return (businesses.filter(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180) & F.col("name").isNotNull())
+            .select(key, at.alias(f"{key}_spot")).distinct())
 
 
 def link_stores(spark: SparkSession, data_dir: str, max_km: float = 1.0) -> DataFrame:
@@ -33,11 +35,18 @@ def link_stores(spark: SparkSession, data_dir: str, max_km: float = 1.0) -> Data
     """
     site = read_raw(spark, data_dir, "y_business", ["business_id", "name", "latitude", "longitude", "stars"])
     maps = read_raw(spark, data_dir, "g_business", ["gmap_id", "name", "latitude", "longitude", "avg_rating", "num_of_reviews"])
-    near = within_radius(_placed(site, "business_id"), _placed(maps, "gmap_id"), max_km, equal=["shop"]).checkpoint()
-
-    def nearest(of: str, other: str) -> DataFrame:
-        return near.groupBy(of).agg(F.min(F.struct("distance_km", other)).alias("best")).select(of, "best.*")
-    links = nearest("business_id", "gmap_id").join(nearest("gmap_id", "business_id").drop("distance_km"), ["business_id", "gmap_id"])
+    shops, places = _placed(site, "business_id"), _placed(maps, "gmap_id")
+
+    def spots(placed: DataFrame, key: str) -> DataFrame:
+        # Of the businesses on one spot, only the smallest id can be another's nearest.
+        return placed.groupBy(f"{key}_spot").agg(F.min(key).alias(key)).select("*", f"{key}_spot.*")
+    near = within_radius(spots(shops, "business_id"), spots(places, "gmap_id"), max_km, splits=1, equal=["shop"]).checkpoint()
+
+    def nearest(placed: DataFrame, of: str, other: str) -> DataFrame:
+        best = near.groupBy(f"{of}_spot").agg(F.min(F.struct("distance_km", other)).alias("best"))
+        return placed.join(best, f"{of}_spot").groupBy(of).agg(F.min("best").alias("best")).select(of, "best.*")
+    links = (nearest(shops, "business_id", "gmap_id")
+             .join(nearest(places, "gmap_id", "business_id").drop("distance_km"), ["business_id", "gmap_id"]))
     rated = (maps.join(links, "gmap_id", "left_semi").groupBy("gmap_id")
              .agg(F.max(F.struct("num_of_reviews", "avg_rating")).alias("best")).select("gmap_id", F.col("best.avg_rating").alias("stars_g")))
     return site.join(links.join(rated, "gmap_id"), "business_id", "left").select(

@@ -30,6 +30,14 @@ def test_pairs_within_a_radius_equal_brute_force(spark):
         assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
 
 
+def test_cells_listed_for_a_join_are_never_broadcast(spark):
+    # Both sides are small before each point lists its cells, which the size estimate doesn't count.
+    left = spark.range(3).selectExpr("id as store", "40D as latitude", "id * 1D as longitude")
+    right = spark.range(3).selectExpr("id as place", "40D as latitude", "id * 1D as longitude")
+    near = within_radius(left, right, 1.0)
+    assert near.count() == 3 and "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sentiment_counts_every_distinct_review_of_the_places(spark, sf001):
     out = {r.state_code: r for r in competitor_review_sentiment(spark, sf001).collect()}
     places = read_raw(spark, sf001, "g_business").filter("name = 'Zentrova Beauty' and not (state <=> 'Permanently closed')").select("gmap_id").distinct()

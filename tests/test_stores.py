@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,19 @@ def test_linked_stores_equal_brute_force(spark, tmp_path):
         assert twins == {"tie1": ("t1", 4.5), "tie2": (None, None)}
 
 
+def test_shops_on_shared_spots_equal_brute_force(spark, tmp_path):
+    rng = random.Random(3)
+
+    def at():
+        return 40 + rng.randrange(6) * 0.004, -75 + rng.randrange(3) * 0.004
+    site = [(f"b{k:02}", "Shine", *at(), 3.0) for k in range(25)]
+    maps = [(f"g{rng.randrange(30):02}", "Shine", *at(), 4.0, 1) for _ in range(50)]
+    write(spark, tmp_path, "y_business", site, "business_id string, name string, latitude double, longitude double, stars double")
+    write(spark, tmp_path, "g_business", maps, "gmap_id string, name string, latitude double, longitude double, avg_rating double, num_of_reviews long")
+    got = {r.business_id: r.gmap_id for r in link_stores(spark, str(tmp_path), 1.0).collect() if r.gmap_id}
+    assert got == {b: g for b, (g, _) in linked(site, maps, 1.0).items()} != {}
+
+
 def test_scrape_requests_follow_the_latest_successful_scrape(spark, tmp_path):
     write(spark, tmp_path, "g_business", [("p1", "Shop", "u2"), ("p1", "Shop", "u1"), ("p2", "Shop", "u3"), ("p3", "shop", "u4"), ("p4", "Shop", "u5")],
           "gmap_id string, name string, url string")
