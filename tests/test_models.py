@@ -44,6 +44,13 @@ def test_planted_topics(spark):
     assert mix.filter(F.abs(F.col("s") - 1) > 1e-6).count() == 0
 
 
+def test_topic_models_read_evenly_dealt_rows(spark, monkeypatch):
+    monkeypatch.setattr(tx.LDA, "fit", lambda self, rows: rows)
+    tokens = spark.range(800).coalesce(1).selectExpr("array('a', 'b') as tokens")
+    sizes = [r["count"] for r in tx.fit_lda(tx.count_vectors(tokens, ["a", "b"])).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 1.2 * 800 / spark.sparkContext.defaultParallelism
+
+
 def test_external_scorer_reads_whole_texts(spark):
     from reviewkit.operators.sentiment import external_scorer, score_with
 
